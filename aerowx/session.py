@@ -39,3 +39,10 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
             "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
         )
     return os.path.join(base, *parts)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Points ``DataFrame.checkpoint()`` at the shared checkpoint folder if it is not yet set."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(work_dir(spark, "rdd-checkpoints"))
