@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerowx.plans import audits, core, derived, series, spatial
+from aerowx.plans import audits, core, derived, series, spatial, storage
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (core, audits, derived, series, spatial)
+_MODULES = (core, audits, derived, series, spatial, storage)
 
 JOB_NAMES = [
     # stations, decoding, cleaning, hourly and daily tables
@@ -36,6 +36,8 @@ JOB_NAMES = [
     # spatial
     "stations_within_radius", "nearest_station_per_airport", "station_airport_distance_check",
     "neighbor_temperature_consistency", "spatial_temperature_fill", "station_identity_groups",
+    # stored tables
+    "hourly_from_station_files", "incremental_clean_load", "apply_report_corrections",
 ]
 
 

@@ -31,13 +31,13 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that store tables between steps, or keep streaming checkpoints, write there so that
-    the files survive the loss of any executor.
+    the files survive the loss of any executor. When the setting is absent the context's
+    checkpoint folder is used, and failing that a folder under the SQL warehouse, which a
+    cluster keeps on shared storage.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
-        )
+        base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_aerowx_work")
     return os.path.join(base, *parts)
 
 
