@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowx.plans import audits, core, derived, series, spatial, storage
+from aerowx.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (core, audits, derived, series, spatial, storage)
+_MODULES = (core, audits, derived, series, spatial, storage, streams)
 
 JOB_NAMES = [
     # stations, decoding, cleaning, hourly and daily tables
@@ -38,6 +39,10 @@ JOB_NAMES = [
     "neighbor_temperature_consistency", "spatial_temperature_fill", "station_identity_groups",
     # stored tables
     "hourly_from_station_files", "incremental_clean_load", "apply_report_corrections",
+    # streaming
+    "stream_ingest_archive", "stream_late_line_quarantine", "stream_loader_lag_by_hour",
+    "stream_daily_extremes", "stream_hourly_weather", "stream_current_conditions",
+    "stream_station_silence_alerts",
 ]
 
 

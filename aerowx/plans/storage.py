@@ -82,8 +82,14 @@ class IncrementalCleanLoad:
         batch = lines.filter(F.col("loaded_at") <= F.lit(upto))
         if done is not None:
             batch = batch.filter(F.col("loaded_at") > F.lit(done))
+        self.apply(batch, str(upto).replace(" ", "T"))
+        self.spark.createDataFrame([(upto,)], "loaded_at timestamp_ntz").write.mode("append").parquet(
+            self._path("mark")
+        )
+
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
+        """Merges one batch of lines; re-applying the same batch changes nothing."""
         parsed = cl.station_lines(batch, self.stations)
-        batch_id = str(upto).replace(" ", "T")
         rejects = decode.unique_lines(
             parsed.filter(~F.col("clean_ok")).select("source_file", "line_no", "loaded_at", "length")
         ).withColumn("batch", F.lit(batch_id))
@@ -109,9 +115,6 @@ class IncrementalCleanLoad:
         kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "icao", "year"
         ).parquet(self._path("clean"))
-        self.spark.createDataFrame([(upto,)], "loaded_at timestamp_ntz").write.mode("append").parquet(
-            self._path("mark")
-        )
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self._path("clean")).select(*schemas.CLEAN_COLUMNS)
