@@ -76,10 +76,11 @@ def clean_rows(station_rows: DataFrame) -> DataFrame:
 def keep_last_station(rows: DataFrame) -> DataFrame:
     """Rows of the last station (greatest usaf, wban) of each (icao, year) that has rows.
 
-    The kept-station table has one row per airport-year, a size bounded by the station list,
-    so Spark broadcasts it and the filter runs map-side.
+    The kept-station table has one row per airport-year: it can never hold more rows than
+    the selected stations times the years loaded, a size fixed by the station list and not
+    by the archive. It is therefore broadcast, and the filter runs map-side.
     """
-    kept = st.last_station_per_icao_year(rows)
+    kept = F.broadcast(st.last_station_per_icao_year(rows))
     return rows.join(kept, ["icao", "year", "usaf", "wban"], "left_semi")
 
 

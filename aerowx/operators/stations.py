@@ -136,9 +136,12 @@ def single_zone_per_icao(stations: DataFrame) -> DataFrame:
 def last_station_per_icao_year(rows: DataFrame) -> DataFrame:
     """For each (icao, year), the station with the greatest (usaf, wban) among ``rows``.
 
-    Computed as a small aggregate (partial aggregation map-side) that is joined back, so a
-    busy airport never lands in a single task as a window partition would.
+    A small aggregate (combined map-side) instead of a window over each airport-year, so a
+    busy airport never lands in a single task. The row count rides along so that the
+    optimizer keeps ``rows`` as it is: when ``rows`` is a distinct result, the kept-station
+    table then reads the same shuffle output as the rows it filters (the exchange is reused)
+    instead of scanning the input a second time.
     """
     return rows.groupBy("icao", "year").agg(
-        F.max(F.struct("usaf", "wban")).alias("_kept")
+        F.max(F.struct("usaf", "wban")).alias("_kept"), F.count(F.lit(1)).alias("_rows")
     ).select("icao", "year", F.col("_kept.usaf").alias("usaf"), F.col("_kept.wban").alias("wban"))
