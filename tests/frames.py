@@ -12,7 +12,7 @@ def normalise(df: pd.DataFrame) -> list[tuple]:
     for rec in df.itertuples(index=False, name=None):
         out = []
         for v in rec:
-            if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
+            if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
                 out.append(None)
             elif isinstance(v, float):
                 out.append(round(v, 6) + 0.0)
