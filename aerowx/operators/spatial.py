@@ -119,7 +119,13 @@ def nearest(
             F.col("_b.distance_km").alias("distance_km"),
         )
         found.append(best)
-        pending = pending.join(best.select(*left_keys), list(left_keys), "left_anti")
+        done = best.select(*[F.col(k).alias(f"_done_{k}") for k in left_keys])
+        # Keys may be null (an airport row without an icao), so match them null-safely.
+        same = [pending[k].eqNullSafe(done[f"_done_{k}"]) for k in left_keys]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        pending = pending.join(done, cond, "left_anti")
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
