@@ -36,8 +36,14 @@ def relative_humidity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("temperature_c").isNotNull() & F.col("dewpoint_c").isNotNull()
     )
     rh = relative_humidity(F.col("temperature_c"), F.col("dewpoint_c"))
-    return h.select("date", "icao", "time_utc", rh.alias("rh_percent")).withColumn(
-        "supersaturated", F.col("rh_percent") > 100
+    # The ratio exceeds 1 exactly when the dew point exceeds the temperature (the exponent
+    # rises with its argument); comparing the inputs avoids rounding noise at 100 %.
+    return h.select(
+        "date",
+        "icao",
+        "time_utc",
+        rh.alias("rh_percent"),
+        (F.col("dewpoint_c") > F.col("temperature_c")).alias("supersaturated"),
     )
 
 
