@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerowx.plans import audits, core, derived, series, spatial, storage
+from aerowx.plans import audits, core, derived, models, series, spatial, storage
 from aerowx.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (core, audits, derived, series, spatial, storage, streams)
+_MODULES = (core, audits, derived, series, spatial, storage, streams, models)
 
 JOB_NAMES = [
     # stations, decoding, cleaning, hourly and daily tables
@@ -43,6 +43,9 @@ JOB_NAMES = [
     "stream_ingest_archive", "stream_late_line_quarantine", "stream_loader_lag_by_hour",
     "stream_daily_extremes", "stream_hourly_weather", "stream_current_conditions",
     "stream_station_silence_alerts",
+    # models
+    "temperature_imputation_model", "next_hour_ifr_model", "climate_clusters", "sensor_anomaly_scores",
+    "forecast_hourly_temperature",
 ]
 
 
