@@ -42,7 +42,7 @@ JOB_NAMES = [
     # streaming
     "stream_ingest_archive", "stream_late_line_quarantine", "stream_loader_lag_by_hour",
     "stream_daily_extremes", "stream_hourly_weather", "stream_current_conditions",
-    "stream_station_silence_alerts",
+    "stream_station_silence_alerts", "stream_hourly_weather_watermarked",
     # models
     "temperature_imputation_model", "next_hour_ifr_model", "climate_clusters", "sensor_anomaly_scores",
     "forecast_hourly_temperature",

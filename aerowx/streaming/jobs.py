@@ -163,19 +163,32 @@ def stream_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_table_stream(
-    spark: SparkSession, data_dir: str, name: str, refresh: Callable[[DataFrame, DataFrame, str], None]
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    refresh: Callable[[DataFrame, DataFrame, str], None],
+    prepare: Callable[[DataFrame, int, str, DataFrame], DataFrame] | None = None,
 ) -> str:
     """Runs the incremental clean load over the line stream; after each batch ``refresh``
-    rebuilds a derived table for the airports the batch touched. Returns the root folder."""
+    rebuilds a derived table for the airports the batch touched. ``prepare`` may first cut
+    each batch down (it gets the batch, its id, the root folder and the stations). Returns
+    the root folder."""
     root = _root(spark, name)
     loader = IncrementalCleanLoad(spark, f"{root}/clean", _stations(spark, data_dir))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = cl.station_lines(batch, loader.stations).select("icao").distinct()
-        if touched.isEmpty():
-            return
-        loader.apply(batch, f"stream-{batch_id}")
-        refresh(loader.table(), touched, root)
+        # A micro-batch is bounded by the trigger size; it is read several times below.
+        batch = batch.persist()
+        try:
+            if prepare is not None:
+                batch = prepare(batch, batch_id, root, loader.stations).persist()
+            touched = cl.station_lines(batch, loader.stations).select("icao").distinct()
+            if touched.isEmpty():
+                return
+            loader.apply(batch, f"stream-{batch_id}")
+            refresh(loader.table(), touched, root)
+        finally:
+            batch.unpersist()
 
     _run(line_stream(spark, data_dir).writeStream.foreachBatch(on_batch), f"{root}/ck")
     return root
@@ -197,6 +210,78 @@ def stream_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/hourly").select(*schemas.HOURLY_COLUMNS)
 
 
+def _split_late(batch: DataFrame, batch_id: int, root: str, stations: DataFrame) -> DataFrame:
+    """Sets aside the batch's late lines and returns the others.
+
+    A line loaded at t is late when its observation time is more than three hours before
+    M(t), the latest observation time among valid lines loaded strictly before t. M(t) is
+    the carried maximum of earlier batches combined with the batch's own earlier lines:
+    the batch is reduced to the greatest observation per load time, then per load minute;
+    a running maximum over the minutes and one within each minute give M(t) without
+    ordering the whole batch in one task. Each batch's state row and late lines are
+    written under its batch id, so a replayed batch reproduces them.
+    """
+    spark = batch.sparkSession
+    state_path = f"{root}/watermark"
+    try:
+        prev = spark.read.parquet(state_path).filter(F.col("batch") < batch_id).agg(F.max("max_obs")).first()[0]
+    except Exception:
+        prev = None
+    parsed = cl.station_lines(batch, stations)
+    valid = parsed.filter(F.col("clean_ok")).select("loaded_at", "obs_time")
+    per_load = valid.groupBy("loaded_at").agg(F.max("obs_time").alias("_g")).withColumn(
+        "_minute", F.date_trunc("minute", F.col("loaded_at"))
+    )
+    from pyspark.sql import Window
+
+    per_minute = per_load.groupBy("_minute").agg(F.max("_g").alias("_gm"))
+    # One row per load minute of this batch: the running maximum over minutes is small.
+    before_minute = per_minute.withColumn(
+        "_before_minute", F.max("_gm").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_minute", "_before_minute")
+    in_minute = per_load.withColumn(
+        "_before_in_minute",
+        F.max("_g").over(Window.partitionBy("_minute").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    marks = in_minute.join(before_minute, "_minute").select(
+        "loaded_at",
+        F.greatest(
+            F.col("_before_minute"), F.col("_before_in_minute"), F.lit(prev).cast("timestamp_ntz")
+        ).alias("_m"),
+    )
+    lines = parsed.join(marks, "loaded_at", "left")
+    late_cond = F.coalesce(F.col("obs_time") < F.timestamp_add("HOUR", F.lit(-3), F.col("_m")), F.lit(False))
+    late = lines.filter(F.col("clean_ok") & late_cond)
+    late.select("source_file", "line_no", "loaded_at", "obs_time", F.col("_m").alias("max_seen")).dropDuplicates(
+        ["source_file", "line_no"]
+    ).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch").parquet(f"{root}/late")
+    batch_max = valid.agg(F.max("obs_time")).first()[0]
+    carried = max([x for x in (prev, batch_max) if x is not None], default=None)
+    spark.createDataFrame([(batch_id, carried)], "batch long, max_obs timestamp_ntz").write.mode(
+        "overwrite"
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(state_path)
+    on_time = lines.filter(~(F.col("clean_ok") & late_cond))
+    return on_time.select(*[c.name for c in schemas.ARCHIVE_LINES.fields])
+
+
+def stream_hourly_weather_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenient hourly means over the lines that were not late when they landed.
+
+    Lines arrive in ``loaded_at`` order; a line whose observation is more than three hours
+    behind the newest observation already seen is set aside in the ``late`` sink, and the
+    hourly means are maintained from the other lines as in ``stream_hourly_weather``.
+    """
+
+    def refresh(clean: DataFrame, touched: DataFrame, root: str) -> None:
+        rows = clean.join(touched, "icao", "left_semi")
+        _rewrite_by_icao(sm.hourly_means(rows, skip_nulls=True), f"{root}/hourly")
+
+    root = _clean_table_stream(spark, data_dir, "hourly_watermarked", refresh, _split_late)
+    return spark.read.parquet(f"{root}/hourly").select(*schemas.HOURLY_COLUMNS)
+
+
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest clean report per airport, upserted as lines stream in."""
 
