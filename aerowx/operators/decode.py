@@ -18,8 +18,6 @@ from aerowx import schemas
 from aerowx.functions import fields as fx
 from aerowx.functions import timecols as tc
 
-_ADD_SECTION = r"^.{105}ADD(.*?)(?:REM|EQD|QNN|$)"
-_REMARK = r"REM(.*?)(?:EQD|QNN|$)"
 
 # Measure fields that must read as signed integers for a line to pass every check.
 _CHECKED_FIXED = (
@@ -32,10 +30,21 @@ _CHECKED_FIXED = (
 )
 
 
+def _first_of(text: Column, tags: tuple[str, ...]) -> Column:
+    """1-based position of the first of ``tags`` in ``text``, or one past its end."""
+    beyond = F.length(text) + 1
+    return F.least(*[F.when(F.instr(text, t) > 0, F.instr(text, t)).otherwise(beyond) for t in tags])
+
+
 def _add_section(record: Column) -> Column:
-    return F.when(
-        F.substring(record, 106, 3) == "ADD", F.regexp_extract(record, _ADD_SECTION, 1)
-    )
+    """Text of the ``ADD`` section at position 106, up to the first REM, EQD or QNN.
+
+    Plain substring searches rather than a regular expression: remarks can run to about
+    900 characters, where a lazy pattern would backtrack at every position.
+    """
+    rest = F.substring(record, 109, 1 << 20)
+    end = _first_of(rest, ("REM", "EQD", "QNN"))
+    return F.when(F.substring(record, 106, 3) == "ADD", F.substring(rest, F.lit(1), end - 1))
 
 
 def _group_field(section: Column, tag: str, skip: int, length: int) -> Column:
@@ -62,9 +71,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cols["AA1_depth"] = _group_field(section, "AA1", 2, 4)
     cols["GA1_coverage_code"] = _group_field(section, "GA1", 0, 2)
     cols["report_type"] = F.rtrim(F.substring(record, *schemas.REPORT_TYPE_FIELD))
+    tail = F.substring(record, 106, 1 << 20)
+    rem_at = F.instr(tail, "REM")
+    after_rem = F.substring(tail, rem_at + 3, 1 << 20)
     cols["remark"] = F.when(
-        F.instr(F.substring(record, 106, 1 << 20), "REM") > 0,
-        F.regexp_extract(F.substring(record, 106, 1 << 20), _REMARK, 1),
+        rem_at > 0, F.substring(after_rem, F.lit(1), _first_of(after_rem, ("EQD", "QNN")) - 1)
     )
     cols["has_add_aa1"] = F.coalesce(F.instr(section, "AA1") > 0, F.lit(False))
     cols["has_add_ga1"] = F.coalesce(F.instr(section, "GA1") > 0, F.lit(False))
