@@ -47,52 +47,53 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """All fields of each archive row, plus the file's station ids and year and the checks.
 
     Keeps every input row (retried copies included); callers deduplicate with
-    :func:`unique_lines` after cutting the rows down to what they need.
+    :func:`unique_lines` after cutting the rows down to what they need. The ``ADD`` section
+    is extracted in its own projection and read from there, so the pattern runs once per
+    row however many fields and checks use it.
     """
     record = F.col("record")
-    section = _add_section(record)
     cols = {
         "length": F.length(record),
         "file_usaf": fx.file_usaf(F.col("source_file")),
         "file_wban": fx.file_wban(F.col("source_file")),
         "file_year": fx.file_year(F.col("source_file")),
+        "_add": _add_section(record),
     }
     for name, start, length in schemas.FIXED_FIELDS:
         cols[name] = F.substring(record, start, length)
-    cols["AA1_depth"] = _group_field(section, "AA1", 2, 4)
-    cols["GA1_coverage_code"] = _group_field(section, "GA1", 0, 2)
     cols["report_type"] = F.rtrim(F.substring(record, *schemas.REPORT_TYPE_FIELD))
     cols["remark"] = F.when(
         F.instr(F.substring(record, 106, 1 << 20), "REM") > 0,
         F.regexp_extract(F.substring(record, 106, 1 << 20), _REMARK, 1),
     )
-    cols["has_add_aa1"] = F.coalesce(F.instr(section, "AA1") > 0, F.lit(False))
-    cols["has_add_ga1"] = F.coalesce(F.instr(section, "GA1") > 0, F.lit(False))
     parsed = lines.withColumns(cols)
-    date = fx.parse_yyyymmdd(F.col("date"))
+    section = F.col("_add")
     parsed = parsed.withColumns(
         {
-            "obs_date": date,
-            "reason": reject_reason(),
+            "AA1_depth": _group_field(section, "AA1", 2, 4),
+            "GA1_coverage_code": _group_field(section, "GA1", 0, 2),
+            "has_add_aa1": F.coalesce(F.instr(section, "AA1") > 0, F.lit(False)),
+            "has_add_ga1": F.coalesce(F.instr(section, "GA1") > 0, F.lit(False)),
+            "obs_date": fx.parse_yyyymmdd(F.col("date")),
+            "_time_ok": fx.is_valid_hhmm(F.col("time")),
         }
     )
     return parsed.withColumns(
         {
+            "reason": reject_reason(),
             "clean_ok": (F.col("length") >= schemas.FIXED_PART_LENGTH)
             & F.col("obs_date").isNotNull()
-            & fx.is_valid_hhmm(F.col("time")),
-            "obs_time": F.when(
-                fx.is_valid_hhmm(F.col("time")), tc.utc_timestamp(F.col("obs_date"), F.col("time"))
-            ),
+            & F.col("_time_ok"),
+            "obs_time": F.when(F.col("_time_ok"), tc.utc_timestamp(F.col("obs_date"), F.col("time"))),
         }
-    )
+    ).drop("_add", "_time_ok")
 
 
 def reject_reason() -> Column:
-    """First failed check of a parsed line, or null when it passes all of them."""
+    """First failed check of a parsed line (with ``obs_date`` and ``_time_ok``), or null."""
     short = F.col("length") < schemas.FIXED_PART_LENGTH
-    bad_date = fx.parse_yyyymmdd(F.col("date")).isNull()
-    bad_time = ~fx.is_valid_hhmm(F.col("time"))
+    bad_date = F.col("obs_date").isNull()
+    bad_time = ~F.col("_time_ok")
     bad_measure = F.lit(False)
     for name in _CHECKED_FIXED:
         bad_measure = bad_measure | ~fx.is_signed_int(F.col(name))
@@ -125,7 +126,7 @@ def short_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every distinct line that fails a check, with the first failed check and its length."""
-    parsed = parse_lines(lines).filter(reject_reason().isNotNull())
+    parsed = parse_lines(lines).filter(F.col("reason").isNotNull())
     return unique_lines(
         parsed.select(
             "source_file", "line_no", F.col("reason"), F.col("length").cast("int").alias("length")
@@ -135,4 +136,4 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines that pass every check (length, date, time and measure fields)."""
-    return unique_lines(parse_lines(lines).filter(reject_reason().isNull()))
+    return unique_lines(parse_lines(lines).filter(F.col("reason").isNull()))
