@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +24,16 @@ def write_station_year_csv(clean: DataFrame, folder: str) -> None:
     )
 
 
-def write_result_csv(df: DataFrame, folder: str) -> None:
-    """Writes a result table as CSV with a header; missing values are written as ``NA``."""
+def write_result_csv(df: DataFrame, folder: str, warn_if_empty: bool = False) -> None:
+    """Writes a result table as CSV with a header; missing values are written as ``NA``.
+
+    With ``warn_if_empty`` a warning is logged when the table has no rows (the daily table
+    is written either way, so a downstream reader finds the header).
+    """
+    if warn_if_empty and df.isEmpty():
+        logging.getLogger("aerowx").warning(
+            "No weather data was summarised for %s; check the station list and the archive.", folder
+        )
     df.write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(folder)
 
 
