@@ -80,8 +80,17 @@ def keep_last_station(rows: DataFrame) -> DataFrame:
     the selected stations times the years loaded, a size fixed by the station list and not
     by the archive. It is therefore broadcast, and the filter runs map-side.
     """
-    kept = F.broadcast(st.last_station_per_icao_year(rows))
-    return rows.join(kept, ["icao", "year", "usaf", "wban"], "left_semi")
+    kept = st.last_station_per_icao_year(rows).select(
+        "icao", "year", F.col("usaf").alias("_kept_usaf"), F.col("wban").alias("_kept_wban")
+    )
+    # An inner join on (icao, year) and a filter, rather than a semi join on all four keys:
+    # the optimizer would push a semi join below a preceding distinct, so the kept-station
+    # table and the rows would each scan and decode the archive. Joined above the distinct,
+    # both read the same shuffle output.
+    joined = rows.join(F.broadcast(kept), ["icao", "year"], "inner")
+    return joined.filter(
+        (F.col("usaf") == F.col("_kept_usaf")) & (F.col("wban") == F.col("_kept_wban"))
+    ).drop("_kept_usaf", "_kept_wban")
 
 
 def clean_observations(

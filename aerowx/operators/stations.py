@@ -11,23 +11,24 @@ from aerowx.schemas import DEFAULT_YEARS, PLACEHOLDER_USAF, PLACEHOLDER_WBAN
 
 
 def requested_codes(airport_list: DataFrame) -> DataFrame:
-    """Distinct airport codes of interest, blanks around them removed; null codes dropped."""
-    return (
-        airport_list.select(F.trim("airport_code").alias("code"))
-        .filter(F.col("code").isNotNull())
-        .distinct()
-    )
+    """Airport codes of interest, blanks around them removed; null codes dropped.
+
+    Repeated codes may remain: every use is a semi join, which never multiplies rows, so
+    no de-duplicating shuffle is spent on them.
+    """
+    return airport_list.select(F.trim("airport_code").alias("code")).filter(F.col("code").isNotNull())
 
 
 def matched_icao(airport_list: DataFrame, airport_codes: DataFrame) -> DataFrame:
-    """Distinct non-null ICAO codes of the airports of interest (inner join on the trimmed code).
+    """Non-null ICAO codes of the airports of interest (semi join on the trimmed code).
 
-    Both sides are projected first, so same-named columns of the two lists never clash.
+    Both sides are projected first, so same-named columns of the two lists never clash. A
+    code may repeat; callers use the result in semi joins.
     """
     codes = airport_codes.select(F.trim("code").alias("code"), "icao").filter(
         F.col("icao").isNotNull()
     )
-    return codes.join(requested_codes(airport_list), "code", "left_semi").select("icao").distinct()
+    return codes.join(requested_codes(airport_list), "code", "left_semi").select("icao")
 
 
 def usable_stations(catalog: DataFrame) -> DataFrame:
@@ -142,6 +143,9 @@ def last_station_per_icao_year(rows: DataFrame) -> DataFrame:
     table then reads the same shuffle output as the rows it filters (the exchange is reused)
     instead of scanning the input a second time.
     """
-    return rows.groupBy("icao", "year").agg(
-        F.max(F.struct("usaf", "wban")).alias("_kept"), F.count(F.lit(1)).alias("_rows")
-    ).select("icao", "year", F.col("_kept.usaf").alias("usaf"), F.col("_kept.wban").alias("wban"))
+    return (
+        rows.groupBy("icao", "year")
+        .agg(F.max(F.struct("usaf", "wban")).alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") > 0)
+        .select("icao", "year", F.col("_kept.usaf").alias("usaf"), F.col("_kept.wban").alias("wban"))
+    )

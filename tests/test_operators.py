@@ -112,7 +112,7 @@ def test_null_codes_never_match(spark):
         [("ABC", "QABC", "n", "c", "k", 1.0, 1.0, 1, "t"), (None, None, "n", "c", "k", 1.0, 1.0, 1, "t")],
         schemas.AIRPORT_CODES,
     )
-    assert [r.icao for r in st.matched_icao(airport_list, codes).collect()] == ["QABC"]
+    assert {r.icao for r in st.matched_icao(airport_list, codes).collect()} == {"QABC"}
 
 
 def test_last_station_kept_per_airport_year(spark):
