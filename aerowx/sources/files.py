@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,3 +82,54 @@ def read_station_year_csv(spark: SparkSession, folder: str) -> tuple[DataFrame,
         *[F.col(m).try_cast("double").alias(m) for m in schemas.CLEAN_MEASURES],
     )
     return rows, bad
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A hand-kept list in CSV with a header: ``NA`` and empty fields are missing, text is
+    trimmed, and columns are taken by name from the header (extra columns are ignored)."""
+    raw = spark.read.option("header", True).option("nullValue", "NA").option("emptyValue", None).csv(path)
+    present = {c.strip(): c for c in raw.columns}
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            value = F.trim(F.col(f"`{present[field.name]}`"))
+            value = F.when(value != "", value)
+            cols.append(value.try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
+
+
+def read_archive_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive lines read straight from the gzipped station-year files of ``folder``.
+
+    Returns ``source_file`` (the path below ``folder``), ``line_no`` and ``record``, the
+    columns the decoders read. A gzip file cannot be split, so each file is read in order
+    by one task and a line's number is its position in that task's output; files that
+    cannot be read (for example a corrupt gzip) are skipped and the run goes on.
+    """
+    text = (
+        spark.read.option("pathGlobFilter", "*.gz")
+        .option("recursiveFileLookup", True)
+        .option("ignoreCorruptFiles", True)
+        .text(folder)
+        .select(
+            F.col("value").alias("record"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
+    )
+    # Numbering runs within one file, so a window holds at most one station-year file.
+    in_file = Window.partitionBy("_path").orderBy("_pos")
+    base = folder.rstrip("/").split("://")[-1]
+    rel = F.regexp_replace(F.regexp_replace("_path", r"^[a-z]+:", ""), "^" + _literal(base) + "/?", "")
+    return text.select(
+        rel.alias("source_file"), F.row_number().over(in_file).cast("bigint").alias("line_no"), "record"
+    )
+
+
+def _literal(text: str) -> str:
+    out = []
+    for ch in text:
+        out.append("\\" + ch if ch in r".^$*+?{}[]\|()" else ch)
+    return "".join(out)
