@@ -1,7 +1,7 @@
 """Typed, scaled and deduplicated observations of the selected stations.
 
 The clean table keeps one station per airport and year, as the per-airport-year files of
-the original job did (a later station's file replaced an earlier one's): for each
+the legacy per-airport-year files did (a later station's file replaced an earlier one's): for each
 (icao, year) only the station with the greatest (usaf, wban) that has any valid line that
 year is kept. ``shared_icao="merge"`` keeps them all.
 """

@@ -1,6 +1,6 @@
 """UTC to local time: fixed-date daylight flags with an offset table, or real zone rules.
 
-``tz_mode="fixed_ranges"`` reproduces the original job: daylight saving follows the US
+``tz_mode="fixed_ranges"`` matches the legacy tables: daylight saving follows the US
 dates of 2023 and 2024 for every zone and is tested on the UTC date, and the offset comes
 from an offset table keyed by (zone, flag). Zones without daylight saving have no
 ``is_dst = true`` offset, so their summer rows get no local time (hourly) or are dropped

@@ -15,7 +15,7 @@ from aerowx.functions import rounding
 def hourly_means(clean: DataFrame, skip_nulls: bool = False) -> DataFrame:
     """Mean of each measure per (date, icao, UTC hour), rounded to 2 decimals, halves to even.
 
-    By default one missing value makes that hour's mean missing, as the original job did;
+    By default one missing value makes that hour's mean missing, as in the legacy tables;
     ``skip_nulls=True`` averages the non-missing values instead. Only sums and counts are
     aggregated, so Spark combines partial aggregates map-side before the one shuffle.
     """

@@ -83,7 +83,7 @@ def hourly_weather_local_iana(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily extremes per airport and local day, with fixed daylight dates.
 
-    Reproduces the original job: groups are formed per station and file year, so one
+    Compatible with the legacy daily table: groups are formed per station and file year, so one
     (date, icao) can appear several times, and rows of zones without a daylight offset are
     dropped from March to November.
     """

@@ -60,7 +60,7 @@ def flight_category(ceiling_m: Column, visibility_m: Column) -> Column:
 
 
 def _categorised(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The hourly ceiling and visibility carry the original job's division by 10.
+    # The hourly ceiling and visibility carry the legacy tables' division by 10.
     h = core.hourly_weather_lenient(spark, data_dir)
     return h.withColumn(
         "category", flight_category(F.col("ceiling_height_m") * 10, F.col("visibility_m") * 10)
