@@ -45,3 +45,26 @@ def test_csv_list_trims_and_reads_na_as_missing(spark, scratch_dir):
         ("ABC", None, "X"),
         (None, "Somewhere", "Y"),
     ]
+
+
+def test_station_files_skip_stray_and_bad_files(spark, scratch_dir, sf001):
+    from aerowx.plans import core, storage
+
+    folder = os.path.join(scratch_dir, "station_data")
+    clean = core.clean_observations(spark, sf001)
+    files.write_station_year_csv(clean, folder)
+    with open(os.path.join(folder, "README.txt"), "w") as fh:
+        fh.write("notes about this folder\n")
+    bad_dir = os.path.join(folder, "icao=QZZZ", "year=2023")
+    os.makedirs(bad_dir)
+    with open(os.path.join(bad_dir, "part-bad.csv"), "w") as fh:
+        # made up for the test: columns in the wrong order
+        fh.write("time,date,temperature\n0053,2023-01-15,5.0\n")
+    report = os.path.join(scratch_dir, "unreadable")
+    hourly = storage.hourly_from_folder(spark, folder, report)
+    expected = core.hourly_weather(spark, sf001)
+    from frames import assert_same_rows
+
+    assert_same_rows(hourly.toPandas(), expected.toPandas())
+    bad = spark.read.parquet(report).collect()
+    assert len(bad) == 1 and bad[0].path.endswith("part-bad.csv")
