@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aerowx.llm import main_text, simhash
+from aerowx.llm import decontamination, main_text, packing, personal_data, quality, secret_scan, simhash, toxicity
 from aerowx.llm.tables import read
 
 
@@ -13,6 +15,36 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return main_text.extract_main_text(read(spark, folder, "pages"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens packed into training sequences of 1,024."""
+    return packing.pack_documents(read(spark, folder, "documents"), os.environ["TOKENIZER_DIR"], capacity=1024)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat a test item of the benchmark."""
+    return decontamination.leaked_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read(spark, folder, "documents"), shingle=4, distance=4)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, and whether it is worth keeping."""
+    return quality.score_quality(read(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_scan.secret_report(read(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data_report(read(spark, folder, "documents"))
