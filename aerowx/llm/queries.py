@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerowx.llm import decontamination, main_text, packing, personal_data, quality, secret_scan, simhash, toxicity
+from aerowx.llm import decontamination, main_text, packing, personal_data, quality, repeats, secret_scan, simhash, toxicity, winnowing
 from aerowx.llm.tables import read
 
 
@@ -48,3 +48,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.personal_data_report(read(spark, folder, "documents"))
+
+
+def winnowed_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document, compared with an edited text and the next document."""
+    return winnowing.compare_edited(read(spark, folder, "documents"))
+
+
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its strings of 100 bytes that occur earlier."""
+    return repeats.remove_repeats(read(spark, folder, "documents"))
