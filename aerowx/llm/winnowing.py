@@ -7,6 +7,8 @@ chosen, the rightmost one of equals, and kept with its position. Two texts that
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,61 +20,66 @@ GRAM = 3
 WINDOW = 4
 """Neighbouring hashes of which one is chosen."""
 
-LAST = (1 << 31) - 1
-"""Stands for a hash after the end of a text."""
+AFTER = (1 << 32) - 1
+"""A hash and its position make up one number that sorts by hash, then from the right."""
 
 
-def add_grams(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Adds the hashes of all runs of `GRAM` words; a shorter text is one run."""
-    words = F.filter(F.split(text, r"\s+"), lambda word: word != "")
-    df = df.withColumn(name, F.transform(words, lambda word: F.xxhash64(word)))
-    n = F.size(name)
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is worked out once, however often `body` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    def gram(first: Column, at: Column) -> Column:
-        return F.hash(first, *(F.get(F.col(name), at + k) for k in range(1, GRAM)))
 
-    return df.withColumn(name, F.slice(F.transform(name, gram), F.lit(1), F.greatest(n - GRAM + 1, F.least(n, F.lit(1)))))
+def gram_hashes(words: Column) -> Column:
+    """Hashes of all runs of `GRAM` words with their positions; a shorter text is one run."""
+    n = F.size(words)
+    starts = F.slice(words, F.lit(1), F.greatest(n - GRAM + 1, F.least(n, F.lit(1))))
 
+    def gram(first: Column, at: Column) -> Column:
+        run = F.hash(first, *(F.get(words, at + k) for k in range(1, GRAM)))
+        return F.shiftleft(run.cast("long"), 32).bitwiseOR(F.lit(AFTER) - at)
 
-def chosen(grams: str) -> Column:
-    """The hashes that winnowing keeps, each with its position."""
+    return F.transform(starts, gram)
 
-    def smallest(_: Column, start: Column) -> Column:
-        return F.least(
-            *(
-                F.struct(F.coalesce(F.get(F.col(grams), start + k), F.lit(LAST)).alias("hash"), (-start - k).alias("back"))
-                for k in range(WINDOW)
-            )
-        )
 
+def smallest_of_windows(grams: Column) -> Column:
+    """The smallest of each `WINDOW` neighbours, each kept once."""
     n = F.size(grams)
     windows = F.slice(grams, F.lit(1), F.greatest(n - WINDOW + 1, F.least(n, F.lit(1))))
-    return F.array_distinct(F.transform(windows, smallest))
+    return F.array_distinct(
+        F.transform(windows, lambda first, at: F.least(first, *(F.get(grams, at + k) for k in range(1, WINDOW))))
+    )
 
 
-def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Adds the fingerprint of a text column: an array of `hash` and `back`, the negative position."""
-    return add_grams(df, text, "grams").withColumn(name, chosen("grams")).drop("grams")
+def fingerprint(text: str) -> Column:
+    """The hashes that winnowing keeps of a text column, with their positions."""
+    words = F.transform(F.filter(F.split(text, r"\s+"), lambda word: word != ""), lambda word: F.xxhash64(word))
+    return let(words, lambda w: let(gram_hashes(w), smallest_of_windows))
 
 
-def written(fingerprint: str) -> Column:
+def written(picks: str) -> Column:
     """A fingerprint as text: each hash in hex with its position."""
     return F.array_join(
-        F.transform(fingerprint, lambda p: F.concat(F.hex(p["hash"].cast("long").bitwiseAND(0xFFFFFFFF)), F.lit(":"), -p["back"])), " "
+        F.transform(
+            picks,
+            lambda p: F.concat_ws(":", F.hex(F.shiftrightunsigned(p, 32)), F.lit(AFTER) - p.bitwiseAND(AFTER)),
+        ),
+        " ",
     )
 
 
 def likeness(a: str, b: str) -> Column:
     """Shared hashes of two fingerprints as a share of all; two empty ones are alike."""
-    left, right = (F.transform(x, lambda p: p["hash"]) for x in (a, b))
-    every = F.size(F.array_union(left, right))
-    return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(left, right)) / every)
+    left, right = (F.array_distinct(F.transform(x, lambda p: F.shiftright(p, 32).cast("int"))) for x in (a, b))
+    return let(
+        F.array(F.size(left), F.size(right), F.size(F.array_intersect(left, right))),
+        lambda n: F.when(n[0] + n[1] == 0, 1.0).otherwise(n[2] / (n[0] + n[1] - n[2])),
+    )
 
 
-def with_next(docs: DataFrame, columns: list[str], rows: int = 4_000) -> DataFrame:
-    """Adds to every row a struct `next` with `columns` of the one after it, by descending `doc_id`.
+def with_next(docs: DataFrame, columns: dict[str, Column], rows: int = 4_000) -> DataFrame:
+    """Adds `columns` to every row, and a struct `next` with those of the one after it.
 
-    After the last row comes the first. Rows are dealt to ranges of about `rows` ids, each with
+    The order is by descending `doc_id`; after the last row comes the first. Rows are dealt to ranges of about `rows` ids, each with
     a copy of the row that follows its last one, so no task sorts more than a range. Equal ids
     are ordered by text; rows without an id come last.
     """
@@ -93,6 +100,7 @@ def with_next(docs: DataFrame, columns: list[str], rows: int = 4_000) -> DataFra
     both = keyed.withColumn("copy", F.lit(False)).unionByName(
         keyed.drop("range").join(follows, "key").withColumn("copy", F.lit(True))
     )
+    both = both.withColumns(columns)
     order = Window.partitionBy("range").orderBy("copy", F.desc("key"), "text")
     return both.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("not copy").drop("key", "range", "copy")
 
@@ -106,14 +114,14 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     of its edited text and of the next document. Null texts count as empty.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(add_fingerprint(texts, "text", "picks"), ["text", "picks"])
+    paired = with_next(texts, {"text": F.col("text"), "picks": fingerprint("text")})
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), n - half), F.substr("next.text", F.lit(1), half))
     paired = paired.select(
         "doc_id", n.cast("long").alias("n_chars"), "picks", F.col("next.picks").alias("next_picks"), edited.alias("edited")
     )
-    return add_fingerprint(paired, "edited", "edited_picks").select(
+    return paired.withColumn("edited_picks", fingerprint("edited")).select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
