@@ -63,8 +63,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         cols[name] = F.substring(record, start, length)
     cols["report_type"] = F.rtrim(F.substring(record, *schemas.REPORT_TYPE_FIELD))
     cols["remark"] = F.when(
-        F.instr(F.substring(record, 106, 1 << 20), "REM") > 0,
-        F.regexp_extract(F.substring(record, 106, 1 << 20), _REMARK, 1),
+        F.instr(F.substr(record, F.lit(106)), "REM") > 0,
+        F.regexp_extract(F.substr(record, F.lit(106)), _REMARK, 1),
     )
     parsed = lines.withColumns(cols)
     section = F.col("_add")
@@ -108,8 +108,8 @@ def reject_reason() -> Column:
 
 
 def unique_lines(df: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no): retried loads repeat a line exactly."""
-    return df.dropDuplicates(["source_file", "line_no"])
+    """One row per line: retried loads repeat a line in every column, which a hashed distinct removes."""
+    return df.distinct()
 
 
 def decode_archive_lines(lines: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def hourly_local_iana(hourly: DataFrame, pairs: DataFrame) -> DataFrame:
 def standard_offsets(zones: DataFrame, years: Sequence[int]) -> DataFrame:
     """Standard (smallest) UTC offset in minutes of each zone in each year.
 
-    Sampled daily at noon UTC, which no daylight-saving period can slip between. The table
+    Sampled every two weeks at noon UTC, which no daylight-saving period can slip between. The table
     has one row per zone and year, so it is broadcast wherever it is joined.
     """
     first, last = min(years), max(years)
@@ -90,7 +90,7 @@ def standard_offsets(zones: DataFrame, years: Sequence[int]) -> DataFrame:
         F.sequence(
             F.lit(dt.datetime(first, 1, 1, 12)).cast("timestamp_ntz"),
             F.lit(dt.datetime(last, 12, 31, 12)).cast("timestamp_ntz"),
-            F.expr("INTERVAL 1 DAY"),
+            F.expr("INTERVAL 14 DAYS"),
         )
     )
     sampled = (
@@ -111,7 +111,7 @@ def with_iana_local(
     utc_col: str,
     zone_col: str,
     zones: DataFrame,
-    years: Sequence[int] = (2022, 2023, 2024, 2025),
+    years: Sequence[int] = range(1900, 2101),
 ) -> DataFrame:
     """Adds ``local_date_time``, ``utc_offset_h`` and ``is_dst`` from the IANA zone rules.
 

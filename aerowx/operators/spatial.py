@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions.geo import haversine_km, km_to_lat_degrees
+from aerowx.operators.components import connected_components
 
 
 def _cell_count(cell_deg: float) -> int:
@@ -135,27 +136,12 @@ def nearest(
     return out.unionByName(unmatched)
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4, max_rounds: int = 10_000
-) -> DataFrame:
-    """Component label (smallest node id) of every node, by iterated min-label propagation.
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Component label (smallest node id) of every node.
 
-    ``nodes`` has a string column ``id``; ``edges`` has ``src`` and ``dst``. Each round every
-    node takes the smallest label among itself and its neighbours, as one join and one
-    aggregation; rounds stop when no label changes. Lineage is cut with ``checkpoint()``
-    (the session's checkpoint folder) every few rounds.
+    ``nodes`` has a string column ``id``; ``edges`` has ``src`` and ``dst``. Lineage is cut
+    with ``checkpoint()`` (the session's checkpoint folder) in every round.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select("id", F.col("id").alias("label"))
-    for i in range(max_rounds):
-        offers = both.join(labels, both["dst"] == labels["id"]).select(F.col("src").alias("id"), "label")
-        new = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").filter(
-            F.col("label") != F.col("_old")
-        )
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels
+    links = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    roots = connected_components(links, lambda table: table.checkpoint())
+    return nodes.join(roots, nodes["id"] == roots["node"], "left").select("id", F.coalesce("root", "id").alias("label"))

@@ -212,7 +212,7 @@ def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum(F.col("_copies") - 1).alias("retried_rows"))
     )
     checked = decode.checked_lines(t.archive_lines).withColumn(
-        "_text", F.substring("record", 5, 1 << 20)
+        "_text", F.substr("record", F.lit(5))
     )
     same = (
         checked.groupBy("file_usaf", "file_wban", "file_year", "_text")

@@ -139,7 +139,7 @@ def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("l_id") < F.col("r_id")
     )
     near_edges = near.select(F.col("l_id").alias("src"), F.col("r_id").alias("dst"))
-    labels = sp.connected_components(cat.select("id"), code_edges.unionByName(near_edges))
+    labels = sp.component_labels(cat.select("id"), code_edges.unionByName(near_edges))
     sized = labels.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("label")))
     return cat.join(sized, "id").select(
         "usaf", "wban", F.col("label").alias("group_id"), "group_size"

@@ -12,7 +12,7 @@ from aerowx.operators import clean as cl
 from aerowx.operators import decode
 from aerowx.operators import stations as st
 from aerowx.operators import summaries as sm
-from aerowx.session import work_dir
+from aerowx.session import path_exists, work_dir
 from aerowx.sources import files
 from aerowx.sources.tables import Tables
 
@@ -70,11 +70,10 @@ class IncrementalCleanLoad:
 
     def mark(self):
         """The last committed ``loaded_at``, or None before the first batch."""
-        try:
-            row = self.spark.read.parquet(self._path("mark")).agg(F.max("loaded_at")).first()
-        except Exception:
+        if not path_exists(self.spark, self._path("mark")):
             return None
-        return row[0] if row else None
+        marks = self.spark.read.schema("loaded_at timestamp_ntz").parquet(self._path("mark"))
+        return marks.agg(F.max("loaded_at")).first()[0]
 
     def load(self, lines: DataFrame, upto) -> None:
         """Loads lines with ``mark < loaded_at <= upto`` as one batch."""
@@ -98,15 +97,18 @@ class IncrementalCleanLoad:
         ).parquet(self._path("rejects"))
         new_rows = cl.clean_rows(parsed).select("usaf", "wban", *schemas.CLEAN_COLUMNS)
         touched = new_rows.select("icao", "year").distinct()
-        try:
-            stored = self.spark.read.parquet(self._path("stations")).join(touched, ["icao", "year"], "left_semi")
-            stored = stored.select("usaf", "wban", *schemas.CLEAN_COLUMNS)
-        except Exception:
-            stored = None
-        merged = new_rows if stored is None else new_rows.unionByName(stored)
+        merged = new_rows
+        if path_exists(self.spark, self._path("stations")):
+            stored = self.spark.read.schema(new_rows.schema).parquet(self._path("stations"))
+            merged = new_rows.unionByName(
+                stored.join(touched, ["icao", "year"], "left_semi").select("usaf", "wban", *schemas.CLEAN_COLUMNS)
+            )
         merged = merged.distinct()
         staged = self._path("stations_next")
-        merged.write.mode("overwrite").partitionBy("icao", "year").parquet(staged)
+        # Static mode empties the staging folder, so only touched partitions are rewritten below.
+        merged.repartition("icao", "year").write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("icao", "year").parquet(staged)
         staged_rows = self.spark.read.parquet(staged)
         staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "icao", "year"
@@ -151,7 +153,7 @@ def report_versions(lines: DataFrame) -> DataFrame:
         "line_no",
         "loaded_at",
         "record",
-        F.sha2(F.substring("record", 5, 1 << 20), 256).alias("_text"),
+        F.sha2(F.substr("record", F.lit(5)), 256).alias("_text"),
     )
     return checked.groupBy("usaf", "wban", "date", "time", "report_type").agg(
         F.max(F.struct("loaded_at", "line_no", "source_file", "record")).alias("_win"),
@@ -183,8 +185,7 @@ def apply_report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports upserted so a later-loaded line for the same key replaces the earlier one.
 
     The lines are merged in two batches split at the median ``loaded_at`` into a stored
-    table under the work folder, then the second batch is merged again to show that a
-    re-run changes nothing.
+    table under the work folder. Merging a batch again changes nothing.
     """
     lines = Tables(spark, data_dir).archive_lines
     root = work_dir(spark, "report_corrections", uuid.uuid4().hex)
@@ -192,7 +193,7 @@ def apply_report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     first = report_versions(lines.filter(F.col("loaded_at") <= F.lit(split)))
     second = report_versions(lines.filter(F.col("loaded_at") > F.lit(split)))
     stored = None
-    for i, batch in enumerate((first, second, second)):
+    for i, batch in enumerate((first, second)):
         merged = merge_reports(stored, batch)
         merged.write.mode("overwrite").parquet(f"{root}/v{i}")
         stored = spark.read.parquet(f"{root}/v{i}")

@@ -32,11 +32,13 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
     Jobs that store tables between steps, or keep streaming checkpoints, write there so that
     the files survive the loss of any executor. When the setting is absent the context's
-    checkpoint folder is used, and failing that a folder under the SQL warehouse, which a
-    cluster keeps on shared storage.
+    checkpoint folder is used. Failing that, a local session keeps them under its SQL
+    warehouse, and on a cluster the job stops with an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_aerowx_work")
     return os.path.join(base, *parts)
 
@@ -46,3 +48,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(work_dir(spark, "rdd-checkpoints"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

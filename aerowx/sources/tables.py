@@ -15,26 +15,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema; extra file columns are ignored.
-
-    The archive lines are decoded with CPU-heavy text expressions; when the scan yields
-    fewer splits than the cluster has cores (a few large files with single row groups),
-    the rows are spread round-robin so decoding uses every core. An archive of many files
-    already scans in parallel and is left as it is.
-    """
-    schema = schemas.TABLE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
-    if name == "archive_lines":
-        df = spread_small_scan(df)
-    return df
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if its scan has fewer splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Read one input table with its declared schema; extra file columns are ignored."""
+    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
 class Tables:

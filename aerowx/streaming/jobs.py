@@ -1,13 +1,13 @@
 """Structured Streaming jobs over archive lines as they land.
 
-The source is a folder of parquet files of archive lines (``archive_lines*.parquet``); new
+The source is a table of archive lines, one parquet file or a folder of them; new
 files are picked up as they appear. Every job keeps its progress in a checkpoint under the
 shared work folder, so a stopped job resumes where it left off without losing or repeating
 lines. Each job here runs until the available files are consumed (``availableNow``) and
 returns the sink table; a deployment runs the same query with a processing-time trigger.
 
-Retried loads repeat a line with the same ``loaded_at``; lines land in ``loaded_at`` order,
-so repeats are dropped with a watermark on ``loaded_at`` and bounded state.
+Retried loads repeat a line exactly. Loads may arrive in any order, so repeats are dropped by
+the line's file and number, without a time limit.
 """
 
 from __future__ import annotations
@@ -29,19 +29,16 @@ from aerowx.operators import stations as st
 from aerowx.operators import summaries as sm
 from aerowx.plans import series
 from aerowx.plans.storage import IncrementalCleanLoad
-from aerowx.session import work_dir
+from aerowx.session import path_exists, work_dir
 from aerowx.sources.tables import Tables
 
-# How far behind the newest loaded_at a retried copy of a line may still arrive.
-RETRY_WINDOW = "1 day"
-
 
 def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Archive lines of ``folder`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(schemas.ARCHIVE_LINES).option("pathGlobFilter", "archive_lines*.parquet")
+    """Archive lines of ``folder`` as a stream, from one file, several, or a folder of part files."""
+    reader = spark.readStream.schema(schemas.ARCHIVE_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/archive_lines*.parquet")
 
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -58,15 +55,13 @@ def from_event_time(ts) -> "F.Column":
 
 
 def unique_stream_lines(lines: DataFrame) -> DataFrame:
-    """Drops retried copies of a line; state is kept only within the retry window.
+    """Drops retried copies of a line, in whatever order loads arrive.
 
-    Adds ``_load_ts``, the zoned event time of ``loaded_at`` that carries the watermark.
+    The names and numbers of all lines seen are kept as state, so no line is lost for being
+    late; on a large archive keep that state in RocksDB. Adds ``_load_ts``, the zoned event
+    time of ``loaded_at``.
     """
-    return (
-        lines.withColumn("_load_ts", event_time(F.col("loaded_at")))
-        .withWatermark("_load_ts", RETRY_WINDOW)
-        .dropDuplicatesWithinWatermark(["source_file", "line_no"])
-    )
+    return lines.withColumn("_load_ts", event_time(F.col("loaded_at"))).dropDuplicates(["source_file", "line_no"])
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -178,7 +173,7 @@ def _clean_table_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch is bounded by the trigger size; it is read several times below.
-        batch = batch.persist()
+        landed = batch = batch.persist()
         try:
             if prepare is not None:
                 batch = prepare(batch, batch_id, root, loader.stations).persist()
@@ -189,6 +184,7 @@ def _clean_table_stream(
             refresh(loader.table(), touched, root)
         finally:
             batch.unpersist()
+            landed.unpersist()
 
     _run(line_stream(spark, data_dir).writeStream.foreachBatch(on_batch), f"{root}/ck")
     return root
@@ -223,10 +219,9 @@ def _split_late(batch: DataFrame, batch_id: int, root: str, stations: DataFrame)
     """
     spark = batch.sparkSession
     state_path = f"{root}/watermark"
-    try:
+    prev = None
+    if path_exists(spark, state_path):
         prev = spark.read.parquet(state_path).filter(F.col("batch") < batch_id).agg(F.max("max_obs")).first()[0]
-    except Exception:
-        prev = None
     parsed = cl.station_lines(batch, stations)
     valid = parsed.filter(F.col("clean_ok")).select("loaded_at", "obs_time")
     per_load = valid.groupBy("loaded_at").agg(F.max("obs_time").alias("_g")).withColumn(

@@ -20,7 +20,8 @@ def odd(data_root):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_every_job_runs_on_odd_tables(spark, odd, name):
     df = JOBS[name](spark, odd)
-    assert df.count() >= 0
+    assert len(set(df.columns)) == len(df.columns) > 0
+    assert list(df.toPandas().columns) == df.columns
 
 
 def test_daily_min_never_exceeds_max_and_merged_keys_unique(spark, sf001):
