@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -56,11 +57,11 @@ class ItemIndex:
         self.terms = {term: i for i, term in enumerate(postings)}
         self.items = [np.array([at for at, _ in posting]) for posting in postings.values()]
         self.impacts = [np.array([impact for _, impact in posting]) for posting in postings.values()]
-        self.blocks, self.peaks = [], []
-        for at, impact in zip(self.items, self.impacts, strict=True):
-            starts = np.flatnonzero(np.diff(at // BLOCK, prepend=-1))
-            self.blocks.append(at[starts] // BLOCK)
-            self.peaks.append(np.maximum.reduceat(impact, starts))
+        # Highest impact of each term in each block; the last row is for other words.
+        self.peaks = np.zeros((len(postings) + 1, len(bags) // BLOCK + 1), np.float32)
+        for term, (at, impact) in enumerate(zip(self.items, self.impacts, strict=True)):
+            np.maximum.at(self.peaks[term], at // BLOCK, impact)
+        self.highest = self.peaks.max(1)
         self.parts = []
         for _, text in items:
             cut = found.start() if (found := ANSWER.search(text)) else len(text)
@@ -68,11 +69,9 @@ class ItemIndex:
 
     def above(self, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
         """Items that a passage with these distinct terms reaches `threshold` for."""
-        bounds = np.bincount(
-            np.concatenate([self.blocks[t] for t in terms]), np.concatenate([self.peaks[t] for t in terms])
-        )
-        hopeful = bounds >= threshold
+        hopeful = self.peaks[terms].sum(0) >= threshold - 1e-4
         if hopeful.any():
+            terms = terms[self.peaks[terms][:, hopeful].any(1)]
             items = np.concatenate([self.items[t] for t in terms])
             impacts = np.concatenate([self.impacts[t] for t in terms])
             kept = hopeful[items // BLOCK]
@@ -86,17 +85,17 @@ def leak_finder(index: ItemIndex, shingle: int, overlap: float, threshold: float
 
     def find(text: str | None) -> list[dict]:
         words = WORD.findall((text or "").lower())
-        known = [(i, term) for i, word in enumerate(words) if (term := index.terms.get(word)) is not None]
-        if not known:
-            return []
-        at, terms = np.array(known).T
+        terms = np.fromiter(map(index.terms.get, words, repeat(-1)), np.int64, len(words))
         best: dict[int, float] = {}
         step = index.longest
-        for start in range(0, max(1, len(words) - step), step):
-            a, b = np.searchsorted(at, (start, start + 2 * step))
-            if a < b:
-                for item, score in index.above(np.unique(terms[a:b]), threshold):
-                    best[item] = max(score, best.get(item, 0))
+        starts = np.arange(0, max(1, len(words) - step), step)
+        sums = np.r_[0.0, np.cumsum(index.highest[terms])]
+        # No item scores more than the highest impacts of all words in the passage.
+        hopeful = sums[np.minimum(starts + 2 * step, len(words))] - sums[starts] >= threshold - 1e-4
+        for start in starts[hopeful].tolist():
+            passage = np.unique(terms[start : start + 2 * step])
+            for item, score in index.above(passage[passage >= 0], threshold):
+                best[item] = max(score, best.get(item, 0))
         if not best:
             return []
         own = shingles(words, shingle)
@@ -116,7 +115,7 @@ def leak_finder(index: ItemIndex, shingle: int, overlap: float, threshold: float
     return find
 
 
-def leaks(benchmark: DataFrame, shingle: int = 5, overlap: float = 0.8, threshold: float = 0.5, shard: int = 20_000) -> Column:
+def leaks(benchmark: DataFrame, shingle: int = 5, overlap: float = 0.8, threshold: float = 0.5, shard: int = 2_000) -> Column:
     """A column of the test items found in `text`, for documents in any plan.
 
     An item is found if a passage gathers at least `threshold` of its BM25 weight and the
