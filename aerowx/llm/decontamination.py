@@ -23,7 +23,7 @@ WORD = re.compile(r"\w+")
 ANSWER = re.compile(r"(?<=[.?!:\n])\s+(?=\S[^.?!:\n]*[.!]?\s*\Z)")
 """Where the last sentence, taken as the answer, begins."""
 
-BLOCK = 16
+BLOCK = 4
 """Items in one block of postings."""
 
 FOUND = "array<struct<item_id: long, score: double, overlap: double, question_overlap: double, answer_overlap: double>>"
@@ -115,7 +115,7 @@ def leak_finder(index: ItemIndex, shingle: int, overlap: float, threshold: float
     return find
 
 
-def leaks(benchmark: DataFrame, shingle: int = 5, overlap: float = 0.8, threshold: float = 0.5, shard: int = 2_000) -> Column:
+def leaks(benchmark: DataFrame, shingle: int = 5, overlap: float = 0.8, threshold: float = 0.5, shard: int = 1_000) -> Column:
     """A column of the test items found in `text`, for documents in any plan.
 
     An item is found if a passage gathers at least `threshold` of its BM25 weight and the
