@@ -57,8 +57,11 @@ def station_lines(
     return parsed.join(units, ["file_usaf", "file_wban", "file_year"], "inner")
 
 
-def clean_rows(station_rows: DataFrame) -> DataFrame:
-    """Valid lines of selected stations as typed, scaled rows; retried copies still repeat."""
+def clean_rows(station_rows: DataFrame, *extra: Column) -> DataFrame:
+    """Valid lines of selected stations as typed, scaled rows; retried copies still repeat.
+
+    ``extra`` columns of the parsed lines are carried along.
+    """
     valid = station_rows.filter(F.col("clean_ok"))
     return valid.select(
         "source_file",
@@ -70,6 +73,7 @@ def clean_rows(station_rows: DataFrame) -> DataFrame:
         "icao",
         F.col("file_year").alias("year"),
         *[v.alias(k) for k, v in measure_columns().items()],
+        *extra,
     )
 
 

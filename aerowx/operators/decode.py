@@ -70,6 +70,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     section = F.col("_add")
     parsed = parsed.withColumns(
         {
+            "AA1_period": _group_field(section, "AA1", 0, 2),
             "AA1_depth": _group_field(section, "AA1", 2, 4),
             "GA1_coverage_code": _group_field(section, "GA1", 0, 2),
             "has_add_aa1": F.coalesce(F.instr(section, "AA1") > 0, F.lit(False)),

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerowx.functions.geo import haversine_km, km_to_lat_degrees
@@ -145,3 +146,30 @@ def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     roots = connected_components(links, lambda table: table.checkpoint())
     return nodes.join(roots, nodes["id"] == roots["node"], "left").select("id", F.coalesce("root", "id").alias("label"))
+
+
+def nearest_others(
+    points: DataFrame, key: str, k: int, radii_km: Sequence[float] = (200.0, 800.0, 3200.0, 20100.0)
+) -> DataFrame:
+    """The ``k`` nearest other points of each point (``key``, ``lat``, ``lon``), as ``key``, ``other``, ``distance_km``.
+
+    The search widens only for points that have fewer than ``k`` others within a radius. Equal
+    distances go to the smaller key.
+    """
+    by_distance = Window.partitionBy("key").orderBy("distance_km", "other")
+    found = []
+    searching = points
+    for radius in radii_km:
+        near = (
+            pairs_within(searching, points, radius)
+            .select(F.col(f"l_{key}").alias("key"), F.col(f"r_{key}").alias("other"), "distance_km")
+            .filter(F.col("key") != F.col("other"))
+            .withColumn("rank", F.row_number().over(by_distance))
+            .filter(F.col("rank") <= k)
+        )
+        if radius != radii_km[-1]:
+            full = near.filter(F.col("rank") == k).select(F.col("key").alias(key))
+            near = near.join(full.withColumnRenamed(key, "key"), "key", "left_semi")
+            searching = searching.join(full, key, "left_anti")
+        found.append(near.select(F.col("key").alias(key), "other", "distance_km"))
+    return reduce(DataFrame.unionByName, found)

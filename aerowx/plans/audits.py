@@ -15,6 +15,7 @@ from aerowx.functions import timecols as tc
 from aerowx.operators import clean as cl
 from aerowx.operators import decode
 from aerowx.operators import stations as st
+from aerowx.operators import summaries as sm
 from aerowx.sources.tables import Tables
 
 def _station_keys() -> list:
@@ -445,3 +446,32 @@ def approx_median_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("_q")[1].alias("p99_lag_min"),
         )
     )
+
+
+def published_hour_restatements(
+    spark: SparkSession, data_dir: str, published_at: str = "2025-01-01 00:00:00"
+) -> DataFrame:
+    """Hourly means that lines loaded since ``published_at`` have added, removed or changed.
+
+    Each distinct report remembers whether it was there at publication, so the archive is
+    decoded once for both tables.
+    """
+    t = Tables(spark, data_dir)
+    then = F.coalesce(F.col("loaded_at") < F.lit(published_at).cast("timestamp_ntz"), F.lit(False))
+    rows = cl.clean_rows(cl.station_lines(t.archive_lines, _destinations(t)), then.alias("published"))
+    reports = rows.groupBy("usaf", "wban", *schemas.CLEAN_COLUMNS).agg(F.max("published").alias("published"))
+    keys = ["date", "icao", "time_utc"]
+    old = sm.hourly_means(cl.keep_last_station(reports.filter("published")), skip_nulls=True)
+    new = sm.hourly_means(cl.keep_last_station(reports), skip_nulls=True)
+    both = old.select(*keys, F.struct(*schemas.HOURLY_MEASURES).alias("old")).join(
+        new.select(*keys, F.struct(*schemas.HOURLY_MEASURES).alias("new")), keys, "full"
+    )
+    differs = [(~F.col(f"old.{m}").eqNullSafe(F.col(f"new.{m}"))).cast("int") for m in schemas.HOURLY_MEASURES]
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.select(
+        *keys,
+        change.alias("change"),
+        sum(differs[1:], differs[0]).alias("n_measures"),
+        F.col("old.temperature_c").alias("published_c"),
+        F.col("new.temperature_c").alias("current_c"),
+    ).filter((F.col("change") != "changed") | (F.col("n_measures") > 0))

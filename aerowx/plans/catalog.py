@@ -23,20 +23,21 @@ JOB_NAMES = [
     "station_year_coverage", "sentinel_rate_report", "duplicate_report_audit", "late_arrival_report",
     "shared_icao_audit", "run_report", "busiest_stations_top20", "report_type_mix",
     "station_position_drift", "approx_daily_reporting_stations",
-    "approx_distinct_reports_per_station_year", "approx_median_load_lag",
+    "approx_distinct_reports_per_station_year", "approx_median_load_lag", "published_hour_restatements",
     # derived climate and operations tables
     "relative_humidity_hourly", "flight_category_hourly", "ifr_hours_monthly", "degree_days_daily",
     "degree_days_monthly", "monthly_climate_summary", "diurnal_profile", "airport_day_summary",
     "sky_cover_distribution", "wind_rose", "year_over_year_monthly_change", "hottest_days_top10",
     "monthly_records", "freeze_thaw_days", "heat_wave_runs", "dst_mode_difference_audit",
-    "approx_monthly_temperature_percentiles", "present_weather_hours",
+    "approx_monthly_temperature_percentiles", "present_weather_hours", "daily_precipitation_totals",
     # time series
     "latest_observation_per_airport", "report_gaps", "hourly_grid_complete",
     "gap_filled_hourly_temperature", "rolling_24h_mean_temperature", "temperature_spike_flags",
-    "stuck_sensor_runs", "pressure_tendency_3h", "asof_weather_half_hourly",
+    "stuck_sensor_runs", "pressure_tendency_3h", "asof_weather_half_hourly", "similar_weather_days",
     # spatial
     "stations_within_radius", "nearest_station_per_airport", "station_airport_distance_check",
     "neighbor_temperature_consistency", "spatial_temperature_fill", "station_identity_groups",
+    "diversion_alternates",
     # stored tables
     "hourly_from_station_files", "incremental_clean_load", "apply_report_corrections",
     # streaming

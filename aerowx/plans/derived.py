@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerowx.functions import fields as fx
+from aerowx.functions import rounding
 from aerowx.functions import timecols as tc
 from aerowx.operators import clean as cl
 from aerowx.operators import stations as st
@@ -364,3 +365,30 @@ def present_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("f").cast("bigint").alias("hours_fog"),
         F.sum("z").cast("bigint").alias("hours_freezing"),
     )
+
+
+def daily_precipitation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precipitation per station and local day, each hour counted once.
+
+    Only amounts over one hour count, since longer periods overlap them. Of several reports in
+    an hour the greatest amount stands, so repeated reports change nothing.
+    """
+    stations = core.destination_stations(spark, data_dir)
+    lines = cl.station_lines(Tables(spark, data_dir).archive_lines, stations)
+    amounts = cl.clean_rows(lines.filter(F.col("AA1_period") == "01")).filter(F.col("precip_mm").isNotNull())
+    hourly = amounts.groupBy("usaf", "wban", "icao", "date", fx.hour_of(F.col("time")).alias("hour")).agg(
+        F.max(rounding.tenths(F.col("precip_mm"))).alias("tenths")
+    )
+    zones = stations.select("usaf", "wban", "timezone").filter(F.col("timezone").isNotNull())
+    start = tc.utc_to_local(tc.hour_timestamp(F.col("date"), F.col("hour")), F.col("timezone"))
+    return (
+        hourly.join(zones, ["usaf", "wban"])
+        .withColumn("date", F.to_date(start))
+        .groupBy("usaf", "wban", "icao", "date")
+        .agg(
+            (F.sum("tenths") / 10).alias("total_mm"),
+            (F.max("tenths") / 10).alias("max_hour_mm"),
+            F.count(F.lit(1)).alias("n_hours"),
+            F.count_if(F.col("tenths") > 0).alias("wet_hours"),
+        )
+    )

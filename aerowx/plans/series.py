@@ -9,6 +9,8 @@ window within one airport-day and carry a short halo of the previous day's last
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -253,3 +255,51 @@ def asof_half_hourly(clean: DataFrame, tolerance_min: int) -> DataFrame:
         F.col("_r.temperature").alias("temperature"),
         F.col("_r.visibility_distance").alias("visibility_distance"),
     )
+
+
+ALIKE_BY = ["min_temperature", "max_temperature", "max_wind_speed", "min_ceiling_height", "min_visibility_distance"]
+"""Daily measures that make two days alike."""
+
+
+SIMILAR_DAYS = 3
+DAYS_AT_A_TIME = 256
+
+
+def nearest_days(days: pd.DataFrame) -> pd.DataFrame:
+    """The most similar other days of each day of one airport, nearest first, then earliest."""
+    days = days.sort_values("date", ignore_index=True)
+    values = days[ALIKE_BY].to_numpy(float)
+    values = values[:, np.ptp(values, axis=0) > 0]
+    values = values / values.std(axis=0)
+    found = []
+    for start in range(0, len(days), DAYS_AT_A_TIME):
+        some = np.arange(start, min(start + DAYS_AT_A_TIME, len(days)))
+        squares = sum((values[some, None, i] - values[None, :, i]) ** 2 for i in range(values.shape[1]))
+        distance = np.round(np.sqrt(np.broadcast_to(squares, (len(some), len(days)))), 6)
+        distance[some - start, some] = np.inf
+        for rank in range(1, min(SIMILAR_DAYS, len(days) - 1) + 1):
+            best = distance.argmin(axis=1)  # the first of equals is the earliest day
+            found.append(
+                pd.DataFrame(
+                    {
+                        "icao": days["icao"].to_numpy()[some],
+                        "date": days["date"].to_numpy()[some],
+                        "rank": rank,
+                        "similar_date": days["date"].to_numpy()[best],
+                        "distance": distance[some - start, best],
+                    }
+                )
+            )
+            distance[some - start, best] = np.inf
+    return pd.concat(found) if found else pd.DataFrame(columns=["icao", "date", "rank", "similar_date", "distance"])
+
+
+def similar_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three other days of the same airport with the most similar weather, for each day.
+
+    An airport's days are compared in one task, in blocks: the calendar bounds their number.
+    """
+    days = core.daily_weather_merged(spark, data_dir).select("icao", "date", *ALIKE_BY).dropna()
+    return days.groupBy("icao").applyInPandas(
+        nearest_days, "icao string, date date, rank int, similar_date date, distance double"
+    )

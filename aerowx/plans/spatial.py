@@ -13,7 +13,7 @@ from aerowx.functions import fields as fx
 from aerowx.functions.geo import haversine_km
 from aerowx.operators import spatial as sp
 from aerowx.operators import stations as st
-from aerowx.plans import core, series
+from aerowx.plans import core, derived, series
 from aerowx.session import ensure_checkpoint_dir
 from aerowx.sources.tables import Tables
 
@@ -145,3 +145,37 @@ def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         "usaf", "wban", F.col("label").alias("group_id"), "group_size"
     )
 
+
+def diversion_alternates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each airport's five nearest others were usable while it was in instrument conditions."""
+    ensure_checkpoint_dir(spark)
+    # The search and both sides of the comparison start from this small table, not from the archive.
+    hours = derived.flight_category_hourly(spark, data_dir).checkpoint()
+    airports = (
+        core.destination_stations(spark, data_dir)
+        .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .groupBy("icao")
+        .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+        .join(hours, "icao", "left_semi")
+        .checkpoint()
+    )
+    pairs = sp.nearest_others(airports, "icao", 5).withColumnRenamed("other", "alternate_icao")
+    low = hours.filter(F.col("category").isin("IFR", "LIFR")).drop("category")
+    there = hours.select(
+        "date", "time_utc", F.col("icao").alias("alternate_icao"), F.col("category").isin("VFR", "MVFR").alias("usable")
+    )
+    counts = (
+        pairs.drop("distance_km")
+        .join(low, "icao")
+        .join(there, ["alternate_icao", "date", "time_utc"])
+        .groupBy("icao", "alternate_icao")
+        .agg(F.count(F.lit(1)).alias("n_low_hours"), F.count_if("usable").alias("n_usable"))
+    )
+    return pairs.join(counts, ["icao", "alternate_icao"], "left").select(
+        "icao",
+        "alternate_icao",
+        "distance_km",
+        F.coalesce("n_low_hours", F.lit(0).cast("bigint")).alias("n_low_hours"),
+        F.coalesce("n_usable", F.lit(0).cast("bigint")).alias("n_usable"),
+        (F.col("n_usable") / F.col("n_low_hours")).alias("usable_share"),
+    )
