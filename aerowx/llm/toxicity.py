@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerowx.llm.linear import fit_logistic, sigmoid
+from aerowx.llm.linear import fit_logistic, sigmoid, summed
 
 WORD = re.compile(r"\w+")
 BUCKETS = 1 << 20
@@ -48,11 +48,21 @@ def held_out(doc_id: Column) -> Column:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, sample: int) -> pd.DataFrame:
-    """Distinct words and the label of up to `sample` labelled documents, chosen by hashed id."""
+    """Features, named groups and the label of up to `sample` labelled documents, chosen by hashed id.
 
-    @F.pandas_udf("array<string>")
-    def words(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(set(WORD.findall((text or "").lower()))) for text in texts], dtype="object")
+    `features` packs each feature and how many words have it, at most 3, into 32 bits.
+    """
+    terms = frozenset(term for group in IDENTITY_TERMS for term in group)
+
+    @F.pandas_udf("features binary, named array<string>")
+    def described(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            words = set(WORD.findall((text or "").lower()))
+            hashed = np.array([feature for word in words for feature in word_features(word)], np.int64)
+            features, times = np.unique(hashed, return_counts=True)
+            rows.append(((features * 4 + np.minimum(times, 3)).astype("<i4").tobytes(), sorted(words & terms)))
+        return pd.DataFrame(rows, columns=["features", "named"])
 
     chosen = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -62,55 +72,41 @@ def training_rows(docs: DataFrame, labels: DataFrame, sample: int) -> pd.DataFra
         .limit(sample)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    return texts.select("toxic", words("text").alias("words")).toPandas()
+    return texts.select("toxic", described("text").alias("found")).select("toxic", "found.*").toPandas()
 
 
 def fit_toxicity(rows: pd.DataFrame, counterfactual: float = 1.0, l1: float = 0.5) -> tuple[np.ndarray, float]:
-    """Weights by hashed feature and intercept, from `words` and `toxic` of labelled rows."""
-    vocabulary: dict[str, int] = {}
-    in_row = [[vocabulary.setdefault(word, len(vocabulary)) for word in words] for words in rows["words"]]
+    """Weights by hashed feature and intercept, from the rows of `training_rows`."""
+    weights = np.zeros(BUCKETS, np.float32)
+    if rows.empty:
+        return weights, -4.0
+    packed = np.frombuffer(b"".join(rows["features"]), "<i4")
+    row_of = np.repeat(np.arange(len(rows), dtype=np.int32), rows["features"].str.len() // 4)
+    features = packed >> 2
     swaps: Counter[tuple[str, str]] = Counter()
-    for words in rows["words"]:
-        present = set(words)
+    for named in rows["named"]:
         for terms in IDENTITY_TERMS:
-            if named := present.intersection(terms):
-                swaps.update((a, b) for a in named for b in terms if b not in present)
-    for pair in swaps:
-        for word in pair:
-            vocabulary.setdefault(word, len(vocabulary))
-    hashed = [word_features(word) for word in vocabulary]
-    used, compact = np.unique(np.array([f for fs in hashed for f in fs], np.int64), return_inverse=True)
-    per_word = np.array([len(fs) for fs in hashed], np.int64)
-    ends = np.cumsum(per_word)
-    words = np.array([word for row in in_row for word in row], np.int64)
-    row_of = np.repeat(np.arange(len(rows)), [len(row) for row in in_row])
-    times = per_word[words]
-    within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    features = compact[np.repeat(ends[words] - times, times) + within] if len(words) else np.zeros(0, np.int64)
-    entries, counts = np.unique(np.repeat(row_of, times) * (len(used) + 1) + features, return_counts=True)
-    entry_rows, entry_features = np.divmod(entries, len(used) + 1)
-    common = np.bincount(entry_features, minlength=len(used)) >= 3  # rarer features cannot be told from chance
-    pairs = None
-    if swaps:
-        named = np.unique(np.concatenate([compact[ends[vocabulary[w]] - per_word[vocabulary[w]] : ends[vocabulary[w]]] for pair in swaps for w in pair]))
-        common[named] = True
-    new = np.cumsum(common) - 1
-    keep = common[entry_features]
-    if swaps:
-        differences = np.zeros((len(swaps), int(common.sum())))
-        for at, pair in enumerate(swaps):
-            for word, sign in zip(pair, (1, -1), strict=True):
-                i = vocabulary[word]
-                np.add.at(differences[at], new[compact[ends[i] - per_word[i] : ends[i]]], sign)
-        pairs = differences, counterfactual * np.array([*swaps.values()], float)
-    weights = np.zeros(BUCKETS, np.float32)
-    kept_features = np.r_[new[entry_features[keep]], max(0, int(common.sum()) - 1)]
-    found, bias = fit_logistic(
-        np.r_[entry_rows[keep], 0], kept_features, np.r_[np.minimum(counts[keep], 3), 0].astype(float),
-        rows["toxic"].to_numpy(float), l1, pairs=pairs,
-    ) if len(rows) else (np.zeros(1), -4.0)
-    if len(rows):
-        weights[used[common]] = found
+            swaps.update((a, b) for a in named if a in terms for b in terms if b not in named)
+    toxic = rows["toxic"].to_numpy(float)
+    used = summed(features, BUCKETS, lambda b: np.ones(len(features[b]))) >= 3  # rarer ones cannot be told from chance
+    of_term = {term: word_features(term) for pair in swaps for term in pair}
+    swapped = np.unique(np.array([feature for found in of_term.values() for feature in found], np.int64))
+    used[swapped] = True
+    differences = np.zeros((len(swaps), len(swapped)))
+    for difference, pair in zip(differences, swaps, strict=True):
+        for term, sign in zip(pair, (1, -1), strict=True):
+            np.add.at(difference, np.searchsorted(swapped, of_term[term]), sign)
+    place = (np.cumsum(used) - 1).astype(np.int32)
+    keep = used[features]
+    weights[used], bias = fit_logistic(
+        row_of[keep],
+        place[features[keep]],
+        (packed[keep] & 3).astype(np.float32),
+        toxic,
+        l1,
+        pairs=(place[swapped], differences, counterfactual * np.array([*swaps.values()], float)),
+        width=int(used.sum()),
+    )
     return weights, bias
 
 
