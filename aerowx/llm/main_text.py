@@ -20,7 +20,7 @@ WINDOW = 3
 """Lines in one block of the distribution; a gap this long ends an article."""
 
 SURGE = 80
-"""Characters outside links that a block needs to open an article on unmarked pages."""
+"""Characters outside links that a block needs to open an article; marked lines have as many extra."""
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -201,21 +201,26 @@ def text_lines(html: str) -> list[tuple[str, int, bool]]:
 
 
 def main_text(html: str | None) -> str:
-    """The article of one page, its blocks joined by an empty line; empty if there is none."""
+    """The article of one page, its blocks joined by an empty line; empty if there is none.
+
+    Text in <article> or <main> weighs more, so that its short lines count too. Where most of the
+    page's text stands outside them, as on pages that mark teasers, it has to surge like any other.
+    """
     lines = text_lines(html or "")
-    if any(marked for _, _, marked in lines):
-        lines = [(text, len(text), True) if marked else ("", 0, False) for text, _, marked in lines]
-        surge = 1
-    else:
-        surge = SURGE
-    weights = [weight for _, weight, _ in lines] + [0] * WINDOW
-    sums = [sum(weights[i : i + WINDOW]) for i in range(len(lines))]
-    surge = min(surge, max(sums, default=0))
+    trusted = 2 * sum(weight for _, weight, marked in lines if marked) >= sum(weight for _, weight, _ in lines)
+    weights = [len(text) + SURGE if marked and trusted else weight for text, weight, marked in lines]
+    sums = [
+        sum(weight for weight, near in zip(weights[i : i + WINDOW], lines[i : i + WINDOW], strict=True) if near[2] == marked)
+        for i, (_, _, marked) in enumerate(lines)
+    ]
+    surge = min(SURGE, max(sums, default=0))
     kept: list[str] = []
-    inside = False
-    for (text, weight, _), total in zip(lines, sums, strict=True):
-        inside = total > 0 and (inside or weight > 0 and total >= surge)
-        if inside and text:
+    inside = {True: False, False: False}
+    for (text, _, marked), weight, total in zip(lines, weights, sums, strict=True):
+        inside[marked] = total > 0 and (inside[marked] or weight > 0 and total >= surge)
+        if marked and trusted:
+            inside[False] = False
+        if inside[marked] and text:
             kept.append(text)
     return "\n\n".join(kept)
 
