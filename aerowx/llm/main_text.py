@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
-"""Lines in one block of the distribution; a gap this long ends an article."""
+"""Lines in one block of the distribution; as many lines without text outside links end an article."""
 
 SURGE = 80
 """Characters outside links that a block needs to open an article; marked lines have as many extra."""
@@ -155,7 +155,7 @@ def page_parts(html: str) -> tuple[list[tuple[str, str, bool, bool]], dict[int,
 def text_lines(html: str) -> list[tuple[str, int, bool]]:
     """Lines of a page: text, characters outside links, and whether it stands in a marked article.
 
-    Page furniture leaves a gap of blank lines in its place.
+    Page furniture leaves a gap of blank lines in its place, across which no article can open.
     """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
@@ -205,6 +205,7 @@ def main_text(html: str | None) -> str:
 
     Text in <article> or <main> weighs more, so that its short lines count too. Where most of the
     page's text stands outside them, as on pages that mark teasers, it has to surge like any other.
+    An article goes on after an advert or other furniture inside it.
     """
     lines = text_lines(html or "")
     trusted = 2 * sum(weight for _, weight, marked in lines if marked) >= sum(weight for _, weight, _ in lines)
@@ -214,13 +215,20 @@ def main_text(html: str | None) -> str:
         for i, (_, _, marked) in enumerate(lines)
     ]
     surge = min(SURGE, max(sums, default=0))
+    going = [False] * len(lines)
+    for mark in (False, True):
+        own = [i for i, (text, _, marked) in enumerate(lines) if text and marked == mark]
+        for at, i in enumerate(own):
+            going[i] = any(weights[j] for j in own[at : at + WINDOW])
     kept: list[str] = []
     inside = {True: False, False: False}
-    for (text, _, marked), weight, total in zip(lines, weights, sums, strict=True):
-        inside[marked] = total > 0 and (inside[marked] or weight > 0 and total >= surge)
+    for i, (text, _, marked) in enumerate(lines):
+        if not text:
+            continue
+        inside[marked] = going[i] and (inside[marked] or weights[i] > 0 and sums[i] >= surge)
         if marked and trusted:
             inside[False] = False
-        if inside[marked] and text:
+        if inside[marked]:
             kept.append(text)
     return "\n\n".join(kept)
 
