@@ -78,7 +78,7 @@ def find_stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.DataFrame(
             {
                 "anchor": anchors.view(np.int64), "whole": np.array(whole, np.uint64).view(np.int64),
-                "doc": ids[:, 0], "twin": ids[:, 1].astype("int16"), "start": ids[:, 2] + first - starts[text], "n": n.astype("int16"),
+                "doc": ids[:, 0], "twin": ids[:, 1], "start": ids[:, 2] + first - starts[text], "n": n.astype("int16"),
             }
         )
         rows = rows.sort_values(["whole", "doc", "twin", "start"], ignore_index=True)
@@ -103,12 +103,22 @@ def find_stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield piece(texts)
 
 
+def copied_places(rows: pd.DataFrame, last: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted rows have the place of the row before, and the last place.
+
+    A document that stands in several rows gives each of its places as often.
+    """
+    places = rows[["doc", "twin", "start"]].to_numpy(np.int64)
+    first = last is not None and bool((places[0] == last).all())
+    return np.r_[first, (places[1:] == places[:-1]).all(axis=1)], places[-1]
+
+
 def settle_stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Drops stretches with an anchor of their own; marks repeats, and others with their anchor as open.
 
     Rows come sorted by anchor, content and place; only the last new stretch is held back.
     """
-    last_anchor = last_whole = None
+    last_anchor = last_whole = last_place = None
     held = None
     for frame in frames:
         yield frame[frame["repeat"]].assign(open=False)
@@ -118,7 +128,8 @@ def settle_stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchor, whole = rows["anchor"].to_numpy(), rows["whole"].to_numpy()
         again = np.r_[anchor[0] == last_anchor and whole[0] == last_whole, (anchor[1:] == anchor[:-1]) & (whole[1:] == whole[:-1])]
         last_anchor, last_whole = anchor[-1], whole[-1]
-        yield rows[again].assign(open=False)
+        copied, last_place = copied_places(rows, last_place)
+        yield rows[again & ~copied].assign(open=False)
         fresh = rows[~again].assign(open=False)
         if held is not None:
             fresh = pd.concat([held, fresh])
@@ -225,7 +236,15 @@ def search_shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Cuts rows, sorted by anchor, into shards and searches each."""
     held: list[pd.DataFrame] = []
     size, split = 0, None
+    last_anchor = last_place = None
     for frame in frames:
+        if frame.empty:
+            continue
+        anchor = frame["anchor"].to_numpy()
+        copied, last_place = copied_places(frame, last_place)
+        copied &= np.r_[anchor[0] == last_anchor, anchor[1:] == anchor[:-1]]
+        last_anchor = anchor[-1]
+        frame = frame[~copied]
         for at in range(0, len(frame), 4096):
             held.append(frame.iloc[at : at + 4096])
             size += int(held[-1]["n"].sum()) + LENGTH * len(held[-1])
@@ -271,7 +290,7 @@ def without_spans(text: str, spans: list | None) -> tuple[bytes, int, int, int]:
 def repeated_strings(texts: DataFrame) -> DataFrame:
     """Runs of strings in `texts` that start earlier elsewhere: `doc`, `twin`, `start` and their number `n`."""
     key = ["doc", "twin"]
-    places = "doc long, twin short, start long, n short"
+    places = "doc long, twin long, start long, n short"
     found = texts.mapInPandas(find_stretches, f"anchor long, whole long, {places}, repeat boolean")
     found = found.repartition("anchor").sortWithinPartitions("anchor", "whole", *key, "start")
     settled = stored(found.mapInPandas(settle_stretches, f"anchor long, whole long, {places}, repeat boolean, open boolean").drop("whole", "repeat"))
@@ -287,7 +306,7 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
 
     rows = texts.join(wanted, key)
     shards = rows.mapInPandas(cut, f"anchor long, {places}, bytes binary").repartition("anchor").sortWithinPartitions("anchor", *key, "start")
-    searched = stored(shards.mapInPandas(search_shards, "doc long, twin short, start long, n long, string binary"))
+    searched = stored(shards.mapInPandas(search_shards, "doc long, twin long, start long, n long, string binary"))
     place = F.struct(*key, "start")
     across = searched.where("string is not null").withColumn("first", F.min(place).over(Window.partitionBy("string")))
     return (
@@ -309,7 +328,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
-        F.xxhash64(text).bitwiseAND(0x7FFF).cast("short").alias("twin"),
+        F.xxhash64(text).alias("twin"),
         text.alias("text"),
         "doc_id",
     )
