@@ -2,7 +2,8 @@
 
 Every run of a few words is hashed. From each window of neighbouring hashes the smallest is
 chosen, the rightmost one of equals, and kept with its position. Two texts that share a run of
-`WINDOW` + `GRAM` - 1 words are then sure to share a chosen hash.
+`WINDOW` + `GRAM` - 1 words are then sure to share a chosen hash. Characters of scripts without
+spaces count as words, and so do those of very long strings.
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ GRAM = 3
 WINDOW = 4
 """Neighbouring hashes of which one is chosen."""
 
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+"""Scripts that set no spaces between words."""
+
+WORD = rf"(?<![^\s{UNSPACED}])[^\s{UNSPACED}]{{1,100}}+(?![^\s{UNSPACED}])|\S"
+"""A word of up to 100 characters, or else a single character."""
+
 AFTER = (1 << 32) - 1
 """A hash and its position make up one number that sorts by hash, then from the right."""
 
@@ -52,7 +59,7 @@ def smallest_of_windows(grams: Column) -> Column:
 
 def fingerprint(text: str) -> Column:
     """The hashes that winnowing keeps of a text column, with their positions."""
-    words = F.transform(F.filter(F.split(text, r"\s+"), lambda word: word != ""), lambda word: F.xxhash64(word))
+    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))
     return let(words, lambda w: let(gram_hashes(w), smallest_of_windows))
 
 
