@@ -106,7 +106,8 @@ def leak_finder(index: ItemIndex, shingle: int, overlap: float, threshold: float
                 sum(s in own or (s.count(" ") + 1 < shingle and f" {s} " in joined) for s in part) / len(part) if part else 1.0
                 for part in index.parts[item]
             )
-            if whole >= overlap:
+            _, asked, answered = index.parts[item]
+            if whole >= overlap or asked and question >= overlap or len(answered) > len(asked) and answer >= overlap:
                 rows.append(
                     {"item_id": index.ids[item], "score": score, "overlap": whole, "question_overlap": question, "answer_overlap": answer}
                 )
@@ -119,8 +120,8 @@ def leaks(benchmark: DataFrame, shingle: int = 5, overlap: float = 0.8, threshol
     """A column of the test items found in `text`, for documents in any plan.
 
     An item is found if a passage gathers at least `threshold` of its BM25 weight and the
-    document holds at least `overlap` of the word shingles of its question and answer. The
-    index is held for `shard` items at a time, so a large benchmark makes several small
+    document holds at least `overlap` of the word shingles of the whole item, of its question,
+    or of an answer longer than the question. The index is held for `shard` items at a time, so a large benchmark makes several small
     indexes. Items without words are never found.
     """
     rows = [(row["item_id"], row["text"]) for row in benchmark.select("item_id", "text").distinct().toLocalIterator()]
