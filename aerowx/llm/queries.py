@@ -6,7 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerowx.llm import decontamination, main_text, packing, personal_data, quality, repeats, secret_scan, simhash, toxicity, winnowing
+from aerowx.llm import (
+    alignment,
+    decontamination,
+    exact_copies,
+    main_text,
+    merkle,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    secret_scan,
+    simhash,
+    toxicity,
+    winnowing,
+)
 from aerowx.llm.tables import read
 
 
@@ -58,3 +72,18 @@ def winnowed_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its strings of 100 bytes that occur earlier."""
     return repeats.remove_repeats(read(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, checked against texts that partly lost their line ends."""
+    return merkle.verify_rows(read(spark, folder, "documents"), merkle.without_line_ends())
+
+
+def exact_text_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the one that stays of all with the same text."""
+    return exact_copies.find_copies(read(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers split every document, and how common each link between their tokens is."""
+    return alignment.align_tokens(read(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
