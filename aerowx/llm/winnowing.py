@@ -107,7 +107,8 @@ def with_next(docs: DataFrame, columns: dict[str, Column], rows: int = 4_000) ->
     both = keyed.withColumn("copy", F.lit(False)).unionByName(
         keyed.drop("range").join(follows, "key").withColumn("copy", F.lit(True))
     )
-    both = both.withColumns(columns)
+    # Rows are dealt to ranges before columns are added, so only the texts are moved.
+    both = both.repartition("range").withColumns(columns)
     order = Window.partitionBy("range").orderBy("copy", F.desc("key"), "text")
     return both.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("not copy").drop("key", "range", "copy")
 
