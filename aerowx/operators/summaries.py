@@ -34,13 +34,14 @@ def hourly_means(clean: DataFrame, skip_nulls: bool = False) -> DataFrame:
     return grouped.select(*out)
 
 
-def daily_min_max(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def daily_min_max(rows: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Min and max of each measure per group, skipping missing values; null when all are.
 
-    Output is ``date, icao`` then the min_/max_ pairs; extra grouping keys are dropped.
+    Output is ``date, icao`` then the min_/max_ pairs; of the other grouping keys only those in
+    ``keep`` follow.
     """
     aggs = []
     for m in schemas.MEASURES:
         aggs.append(F.min(m.clean).alias(f"min_{m.daily}"))
         aggs.append(F.max(m.clean).alias(f"max_{m.daily}"))
-    return rows.groupBy(*keys).agg(*aggs).select(*schemas.DAILY_COLUMNS)
+    return rows.groupBy(*keys).agg(*aggs).select(*schemas.DAILY_COLUMNS, *keep)

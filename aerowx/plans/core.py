@@ -6,6 +6,8 @@ DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,10 +90,13 @@ def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped from March to November.
     """
     stations, lines = _stations_and_lines(spark, data_dir)
-    t = Tables(spark, data_dir)
-    rows = cl.all_station_rows(lines, stations)
+    return daily_from(cl.all_station_rows(lines, stations), stations, Tables(spark, data_dir).zone_offsets)
+
+
+def daily_from(rows: DataFrame, stations: DataFrame, zone_offsets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Daily extremes per station, file year and local day, from valid rows of the selected stations."""
     pairs = st.zone_pairs(stations).filter(F.col("timezone").isNotNull())
-    offsets = lt.offsets_by_flag(t.zone_offsets).withColumnRenamed("tz_name", "timezone")
+    offsets = lt.offsets_by_flag(zone_offsets).withColumnRenamed("tz_name", "timezone")
     local = (
         rows.withColumn("is_dst", tc.fixed_dst_flag(F.col("date")))
         .join(pairs, "icao", "inner")
@@ -103,7 +108,7 @@ def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
         )
     )
-    return sm.daily_min_max(local, ["usaf", "wban", "year", "date", "icao"])
+    return sm.daily_min_max(local, ["usaf", "wban", "year", "date", "icao"], keep)
 
 
 def daily_weather_merged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ def hourly_from_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means rebuilt from stored per-airport-year files, as the second stage of a run.
 
     The first stage writes the clean rows to a fresh folder under the work folder; this
-    stage reads only the data files back and averages them. Unreadable files are listed in
+    stage reads only the data files back, averages them and stores the result as CSV in
+    ``hourly``, sorted by airport, date and hour. Unreadable files are listed in
     ``unreadable_station_files`` of the same run folder.
     """
     run = work_dir(spark, "station_files", uuid.uuid4().hex)
@@ -29,7 +30,9 @@ def hourly_from_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
         cl.clean_observations(Tables(spark, data_dir).archive_lines, _stations(spark, data_dir)),
         f"{run}/station_data",
     )
-    return hourly_from_folder(spark, f"{run}/station_data", f"{run}/unreadable_station_files")
+    hourly = hourly_from_folder(spark, f"{run}/station_data", f"{run}/unreadable_station_files")
+    files.write_sorted_csv(hourly, f"{run}/hourly", ["icao", "date", "time_utc"])
+    return files.read_result_csv(spark, f"{run}/hourly", schemas.HOURLY_SCHEMA)
 
 
 def hourly_from_folder(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:

@@ -190,3 +190,20 @@ CLEAN_SCHEMA = T.StructType(
         *[T.StructField(m, T.DoubleType()) for m in CLEAN_MEASURES],
     ]
 )
+
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("icao", T.StringType()),
+        T.StructField("time_utc", T.StringType()),
+        *[T.StructField(m, T.DoubleType()) for m in HOURLY_MEASURES],
+    ]
+)
+
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("icao", T.StringType()),
+        *[T.StructField(m, T.DoubleType()) for m in DAILY_COLUMNS[2:]],
+    ]
+)
