@@ -18,7 +18,6 @@ import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -34,10 +33,10 @@ from aerowx.llm.tables import stored
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 """Where both tokenizers always start a new token."""
 
-ODD_SPACE = re.compile(r"[^\S ]|  |^ | $")
+ODD_SPACE = re.compile(r"\s\s|^\s|\s$")
 """A text without these can be split at every space."""
 
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 """Words whose alignment a task keeps at a time."""
 
 FAN_IN = 16
@@ -60,9 +59,11 @@ def split_words(text: str) -> list[str]:
     return SINGLE_SPACE.split(text) if ODD_SPACE.search(text) else text.split(" ")
 
 
-def word_aligner(folder: str) -> Callable[[list[str]], list[Word | None]]:
+def word_aligner(folder: str, with_groups: bool = True) -> Callable[[list[str]], list[Word | None]]:
     """Aligns words by the vocabularies `byte_bpe_50k` (A) and `piece_bpe_32k` (B) of a folder.
 
+    `groups` lists the ids of each stretch that both split alike, or is left empty on request.
+
     Special tokens' strings are plain text. A word whose tokens do not give its bytes back,
     as when a tokenizer replaces characters, has no alignment.
     """
@@ -82,26 +83,39 @@ def word_aligner(folder: str) -> Callable[[list[str]], list[Word | None]]:
         for i, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))
     ]
 
+    a_lengths = {i: len(token) for i, token in a_bytes.items()}
+    b_lengths = [*map(len, b_bytes)]
+
     def a_ids(word: str) -> list[int]:
         # Both splitters agree on common characters; others follow the tokenizer's own tables.
-        if max(word) <= PLAIN and word.isprintable():
+        if max(word) <= PLAIN and word.replace("\n", "").isprintable():
             return merge(word)
         return exact.encode(word, add_special_tokens=False).ids
 
     def align(word: str, b: list[int]) -> Word | None:
-        a = a_ids(" " + word)
-        a_parts, b_parts = [a_bytes[i] for i in a], [b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == b" " + word.encode():
+        a, data = a_ids(" " + word), b" " + word.encode()
+        if b"".join([a_bytes[i] for i in a]) != data or b"".join([b_bytes[i] for i in b]) != data:
             return None
-        a_end = {end: i for i, end in enumerate(accumulate(map(len, a_parts)), 1)}
-        groups, pairs, i = [], [], 0
-        j = 0
-        for k, end in enumerate(accumulate(map(len, b_parts)), 1):
-            if end in a_end:
-                groups.append(",".join(map(str, a[i : a_end[end]])) + "|" + ",".join(map(str, b[j:k])))
-                i, j = a_end[end], k
-                pairs.append(a[i - 1] * len(b_bytes) + b[j - 1])
-        return Word(len(a), len(b), ";".join(groups), tuple(pairs))
+        groups, pairs = [], []
+        i = j = a_first = b_first = 0
+        a_end, b_end = a_lengths[a[0]], b_lengths[b[0]]
+        while True:
+            if a_end == b_end:
+                pairs.append(a[i] * len(b_bytes) + b[j])
+                i, j = i + 1, j + 1
+                if with_groups:
+                    groups.append(f"{','.join(map(str, a[a_first:i]))}|{','.join(map(str, b[b_first:j]))}")
+                    a_first, b_first = i, j
+                if i == len(a):
+                    return Word(i, j, ";".join(groups), tuple(pairs))
+                a_end += a_lengths[a[i]]
+                b_end += b_lengths[b[j]]
+            elif a_end < b_end:
+                i += 1
+                a_end += a_lengths[a[i]]
+            else:
+                j += 1
+                b_end += b_lengths[b[j]]
 
     return lambda words: [align(word, b) for word, b in zip(words, pieces.encode(words, num_threads=1), strict=True)]
 
@@ -130,7 +144,7 @@ def linked_pairs(docs: DataFrame, folder: str) -> DataFrame:
     """Pairs of tokens that end together, as one number `pair`, and their links `n` in each task."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        align = word_aligner(folder)
+        align = word_aligner(folder, with_groups=False)
         known = Known(lambda words: [word and word.pairs for word in align(words)])
         counts: Counter[int] = Counter()
         for frame in frames:
