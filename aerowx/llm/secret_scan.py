@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerowx.llm.winnowing import let
+
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_KEY = r"[0-9a-f]{32,}"
@@ -19,19 +21,20 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}
 WINDOW = 20
 """Characters in the sliding window, the shortest candidate."""
 
-CLASSES = (
-    ("[0-9A-Fa-f]+", "0123456789abcdef", 3.0),
-    ("[A-Za-z0-9+/_=-]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.75),
-)
-"""Character classes, first match first: pattern, characters, least entropy in bits of a secret."""
+HEX_DIGITS = "^[0-9A-Fa-f]++$"
+LEAST_BITS = {"hex": 3.0, "any": 3.75}
+"""Least entropy of a secret's window, for strings of hexadecimal digits and for all others."""
+
+BLOCK = 512
+"""Matches whose places are worked out together."""
 
 ALLOWED = (
-    r"[0-9_=+/-]+"  # numbers, dates and rules
-    r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"  # identifiers by the UUID standard
-    r"|(?i).*(example|sample|placeholder|abcdef|012345|xxxx).*"  # placeholders
-    r"|([A-Za-z]+[_/-])*[A-Za-z]+([_/-][0-9]{1,4})*([_/-][A-Za-z]+)*"  # names and paths with a number
+    r"^[0-9_=+/-]++$"  # numbers, dates and rules
+    r"|^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"  # identifiers by the UUID standard
+    r"|(?i:example|sample|placeholder|abcdef|012345|xxxx)"  # placeholders
+    r"|^[A-Za-z]++(?:[_/-][A-Za-z]++)*+(?:[_/-][0-9]{1,4}+)*+(?:[_/-][A-Za-z]++)*+$"  # names and paths with a number
 )
-"""Whole strings that are no secrets."""
+"""Strings that are no secrets. Repeats never give back what they took, so long strings take no deeper calls."""
 
 SPAN = "struct<start: long, rank: int, kind: string, end: long>"
 
@@ -44,7 +47,7 @@ def matches(text: Column, pattern: str, rank: int, kind: str, value_length: int
     found = [F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for group in ((0, 2) if value_length else (0, 0))]
     # What lies between matches, and the matches, in turn make up the text.
     turns = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found[0].alias("hit"), found[1].alias("value"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<struct<span: {SPAN}, hit: string, value: string>>").alias("out"))
+    none = F.array().cast(f"array<struct<span: {SPAN}, hit: string, value: string>>")
 
     def step(state: Column, turn: Column) -> Column:
         begin = state["at"] + F.length(turn["gap"])
@@ -53,44 +56,59 @@ def matches(text: Column, pattern: str, rank: int, kind: str, value_length: int
         row = F.struct(span.alias("span"), turn["hit"].alias("hit"), turn["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["out"], F.array(row)).alias("out"))
 
-    rows = F.when(F.size(found[0]) > 0, F.aggregate(turns, start, step)["out"]).otherwise(start["out"])
+    def block_step(state: Column, block: Column) -> Column:
+        # Adding to an array copies it, so places are gathered in short arrays first.
+        begin = F.struct(state["at"].alias("at"), none.alias("out"))
+        return let(
+            F.aggregate(block, begin, step),
+            lambda done: F.struct(done["at"].alias("at"), F.concat(state["out"], F.array(done["out"])).alias("out")),
+        )
+
+    def placed(turns: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(turns), F.lit(BLOCK)), lambda at: F.slice(turns, at, F.lit(BLOCK)))
+        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<array<struct<span: {SPAN}, hit: string, value: string>>>").alias("out"))
+        return F.flatten(F.aggregate(blocks, start, block_step)["out"])
+
+    rows = F.when(F.size(found[0]) > 0, let(turns, placed)).otherwise(none)
     return F.filter(rows, lambda row: row["hit"].isNotNull() & (F.length(row["value"]) >= value_length))
 
 
-def peak_entropy(string: Column, characters: str) -> Column:
-    """Highest Shannon entropy, in bits, of any window of `string`, by incremental counts."""
+def peak_entropy(string: Column) -> Column:
+    """Highest Shannon entropy, in bits, of any window of `string`.
+
+    One character enters the window at a time and one leaves it; only their counts change.
+    """
 
     def part(n: Column) -> Column:
-        return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
-
-    def step(state: Column, i: Column) -> Column:
-        comes = F.instr(F.lit(characters), F.substr(string, i, F.lit(1)))
-        goes = F.when(i > WINDOW, F.instr(F.lit(characters), F.substr(string, i - WINDOW, F.lit(1)))).otherwise(0)
-        counts = state["counts"]
-        more = F.get(counts, comes - 1)
-        less = F.coalesce(F.get(counts, goes - 1), F.lit(0))
-        total = state["total"] + F.when(comes == goes, 0.0).otherwise(
-            part(more + 1) - part(more) + F.when(goes > 0, part(less - 1) - part(less)).otherwise(0.0)
-        )
-        entropy = F.log2(F.lit(float(WINDOW))) - total / WINDOW
+        return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
+
+    def count(window: Column, character: Column) -> Column:
+        return F.length(window) - F.length(F.replace(window, character, F.lit("")))
+
+    def step(state: Column, comes: Column) -> Column:
+        window = state["window"]
+        full = F.length(window) == WINDOW
+        goes = F.when(full, F.substring(window, 1, 1)).otherwise("")
+        rest = F.when(full, F.substring(window, 2, WINDOW)).otherwise(window)
+        less = F.when(full, count(window, goes)).otherwise(0)
+        more = count(rest, comes)
+        total = state["total"] - part(less) + part(less - 1) + part(more + 1) - part(more)
         return F.struct(
-            F.transform(counts, lambda n, at: n + (at == comes - 1).cast("int") - (at == goes - 1).cast("int")).alias("counts"),
+            F.concat(rest, comes).alias("window"),
             total.alias("total"),
-            F.when(i >= WINDOW, F.greatest(state["peak"], entropy)).otherwise(state["peak"]).alias("peak"),
+            F.when(F.length(rest) == WINDOW - 1, F.least(state["low"], total)).otherwise(state["low"]).alias("low"),
         )
 
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(characters)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("peak")
-    )
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step)["peak"]
+    start = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("low"))
+    low = F.aggregate(F.regexp_extract_all(string, F.lit("."), F.lit(0)), start, step)["low"]
+    return F.log2(F.lit(float(WINDOW))) - low / WINDOW
 
 
 def is_random(string: Column) -> Column:
     """Whether a candidate is not on the allow-list and somewhere as random as a key."""
-    (hex_form, hex_characters, hex_least), (_, characters, least) = CLASSES
-    return ~string.rlike(f"^(?:{ALLOWED})$") & F.when(
-        string.rlike(f"^(?:{hex_form})$"), peak_entropy(F.lower(string), hex_characters) >= hex_least
-    ).otherwise(peak_entropy(string, characters) >= least)
+    return ~string.rlike(ALLOWED) & F.when(
+        string.rlike(HEX_DIGITS), peak_entropy(F.lower(string)) >= LEAST_BITS["hex"]
+    ).otherwise(peak_entropy(string) >= LEAST_BITS["any"])
 
 
 def joined(spans: Column) -> Column:
