@@ -76,7 +76,7 @@ def votes(text: str | None) -> list[int]:
 
 def shape(word: str) -> str:
     """A word's kinds of characters in order, with runs written once."""
-    kinds = "".join("x" if c.islower() else "X" if c.isupper() else "0" if c.isdigit() else c for c in word[:40])
+    kinds = "".join("x" if c.islower() else "X" if c.isupper() else "0" if c.isdigit() else c for c in word)
     return re.sub(r"(.)\1+", r"\1", kinds)
 
 
@@ -102,7 +102,8 @@ def quality_score(docs: DataFrame, sample: int = 8_000) -> Column:
     """A column that scores `text` from 0 (junk) to 1 (good), learnt from all of `docs`.
 
     Votes are counted over all documents. The scorer learns from at most `sample` of them,
-    chosen by hashed id. Texts without words score 0.
+    chosen by hashed id; rows without an id are scored, but not learnt from, and of rows with
+    one id a single one is. Texts without words score 0.
     """
 
     @F.pandas_udf("array<int>")
@@ -115,7 +116,8 @@ def quality_score(docs: DataFrame, sample: int = 8_000) -> Column:
         believed = {tuple(p): float(b) for p, b in zip(patterns["votes"], belief, strict=True)}
     else:
         believed = {}
-    chosen = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    ids = docs.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id")
 
     @F.pandas_udf("at array<int>, share array<double>, target double")
     def example(texts: pd.Series) -> pd.DataFrame:
