@@ -76,7 +76,7 @@ def valid(kind: str, span: str) -> bool:
     """The check of a kind: ranges, lengths and check digits."""
     digits = digits_of(span)
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in span.split("."))
+        return all(len(part) <= 3 and int(part or "0") <= 255 for part in (p.lstrip("0") for p in span.split(".")))
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
     if kind == "phone":
