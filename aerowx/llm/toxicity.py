@@ -50,7 +50,8 @@ def held_out(doc_id: Column) -> Column:
 def training_rows(docs: DataFrame, labels: DataFrame, sample: int) -> pd.DataFrame:
     """Features, named groups and the label of up to `sample` labelled documents, chosen by hashed id.
 
-    `features` packs each feature and how many words have it, at most 3, into 32 bits.
+    `features` packs each feature and how many words have it into 32 bits, of which the number
+    takes 12: no text has more different words of one beginning.
     """
     terms = frozenset(term for group in IDENTITY_TERMS for term in group)
 
@@ -61,7 +62,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, sample: int) -> pd.DataFra
             words = set(WORD.findall((text or "").lower()))
             hashed = np.array([feature for word in words for feature in word_features(word)], np.int64)
             features, times = np.unique(hashed, return_counts=True)
-            rows.append(((features * 4 + np.minimum(times, 3)).astype("<i4").tobytes(), sorted(words & terms)))
+            rows.append(((features << 12 | np.minimum(times, 4095)).astype("<u4").tobytes(), sorted(words & terms)))
         return pd.DataFrame(rows, columns=["features", "named"])
 
     chosen = (
@@ -80,9 +81,9 @@ def fit_toxicity(rows: pd.DataFrame, counterfactual: float = 1.0, l1: float = 0.
     weights = np.zeros(BUCKETS, np.float32)
     if rows.empty:
         return weights, -4.0
-    packed = np.frombuffer(b"".join(rows["features"]), "<i4")
+    packed = np.frombuffer(b"".join(rows["features"]), "<u4")
     row_of = np.repeat(np.arange(len(rows), dtype=np.int32), rows["features"].str.len() // 4)
-    features = packed >> 2
+    features = (packed >> 12).astype(np.int32)
     swaps: Counter[tuple[str, str]] = Counter()
     for named in rows["named"]:
         for terms in IDENTITY_TERMS:
@@ -101,7 +102,7 @@ def fit_toxicity(rows: pd.DataFrame, counterfactual: float = 1.0, l1: float = 0.
     weights[used], bias = fit_logistic(
         row_of[keep],
         place[features[keep]],
-        (packed[keep] & 3).astype(np.float32),
+        (packed[keep] & 4095).astype(np.float32),
         toxic,
         l1,
         pairs=(place[swapped], differences, counterfactual * np.array([*swaps.values()], float)),
