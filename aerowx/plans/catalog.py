@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerowx.plans import audits, core, derived, models, series, spatial, storage, tables_run
+from aerowx.plans import audits, core, derived, models, series, spatial, storage, tables_run, upkeep
 from aerowx.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (core, audits, derived, series, spatial, storage, tables_run, streams, models)
+_MODULES = (core, audits, derived, series, spatial, storage, tables_run, upkeep, streams, models)
 
 JOB_NAMES = [
     # stations, decoding, cleaning, hourly and daily tables
@@ -39,7 +39,7 @@ JOB_NAMES = [
     "neighbor_temperature_consistency", "spatial_temperature_fill", "station_identity_groups",
     "diversion_alternates",
     # stored tables
-    "hourly_from_station_files", "incremental_clean_load", "apply_report_corrections", "weather_tables_run",
+    "hourly_from_station_files", "incremental_clean_load", "apply_report_corrections", "weather_tables_run", "hourly_weather_upkeep",
     # streaming
     "stream_ingest_archive", "stream_late_line_quarantine", "stream_loader_lag_by_hour",
     "stream_daily_extremes", "stream_hourly_weather", "stream_current_conditions",
