@@ -37,7 +37,7 @@ JOB_NAMES = [
     # spatial
     "stations_within_radius", "nearest_station_per_airport", "station_airport_distance_check",
     "neighbor_temperature_consistency", "spatial_temperature_fill", "station_identity_groups",
-    "diversion_alternates",
+    "diversion_alternates", "airport_weather_nearby", "low_weather_events",
     # stored tables
     "hourly_from_station_files", "incremental_clean_load", "apply_report_corrections", "weather_tables_run", "hourly_weather_upkeep",
     # streaming

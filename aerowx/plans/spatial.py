@@ -6,15 +6,20 @@ on grid cells followed by the exact great-circle test.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerowx.functions import fields as fx
 from aerowx.functions.geo import haversine_km
+from aerowx.operators import clean as cl
 from aerowx.operators import spatial as sp
 from aerowx.operators import stations as st
+from aerowx.operators import summaries as sm
+from aerowx.operators.events import weather_events
 from aerowx.plans import core, derived, series
-from aerowx.session import ensure_checkpoint_dir
+from aerowx.session import ensure_checkpoint_dir, work_dir
 from aerowx.sources.tables import Tables
 
 
@@ -179,3 +184,68 @@ def diversion_alternates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_usable", F.lit(0).cast("bigint")).alias("n_usable"),
         (F.col("n_usable") / F.col("n_low_hours")).alias("usable_share"),
     )
+
+
+def stations_near_codes(
+    airport_list: DataFrame, airport_codes: DataFrame, catalog: DataFrame, radius_km: float = 50.0
+) -> DataFrame:
+    """Usable stations within `radius_km` of each airport of interest: `code`, `usaf`, `wban`, `distance_km`, `own_station`.
+
+    A code may stand for several positions; the least distance counts. `own_station` tells
+    whether the station carries one of the code's icao.
+    """
+    airports = airport_codes.select(
+        F.trim("code").alias("code"), "icao", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
+    ).join(st.requested_codes(airport_list), "code", "left_semi")
+    stations = st.usable_stations(catalog).select("usaf", "wban", "icao", "lat", "lon")
+    near = (
+        sp.pairs_within(airports, stations, radius_km)
+        .groupBy(F.col("l_code").alias("code"), F.col("r_usaf").alias("usaf"), F.col("r_wban").alias("wban"))
+        .agg(F.min("distance_km").alias("distance_km"), F.first("r_icao").alias("icao"))
+    )
+    own = airports.filter(F.col("icao").isNotNull()).select("code", "icao", F.lit(True).alias("_own")).distinct()
+    return near.join(own, ["code", "icao"], "left").select(
+        "code", "usaf", "wban", "distance_km", F.coalesce("_own", F.lit(False)).alias("own_station")
+    )
+
+
+def nearest_hourly(lines: DataFrame, near: DataFrame) -> DataFrame:
+    """Hourly means of each code from the nearest of its stations that reported in that hour.
+
+    `near` is a table as from :func:`stations_near_codes`. Each station's hours are averaged
+    once, however many airports it lies near, and only these means are matched with airports.
+    """
+    # A station stands for itself here, so its id takes the place of the airport's.
+    by_itself = near.select("usaf", "wban", F.concat_ws("-", "usaf", "wban").alias("icao")).distinct()
+    hourly = sm.hourly_means(cl.clean_observations(lines, by_itself, shared_icao="merge"), skip_nulls=True)
+    means = [c for c in hourly.columns if c not in ("date", "icao", "time_utc")]
+    choice = ["distance_km", "usaf", "wban", "own_station", *means]
+    return (
+        hourly.join(near.withColumn("icao", F.concat_ws("-", "usaf", "wban")), "icao")
+        .groupBy("code", "date", "time_utc")
+        .agg(F.min(F.struct(*choice)).alias("_nearest"))
+        .select(
+            "code", "date", "time_utc", "_nearest.usaf", "_nearest.wban", "_nearest.distance_km",
+            "_nearest.own_station", *[f"_nearest.{c}" for c in means],
+        )
+    )
+
+
+def airport_weather_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weather of every airport of interest from its nearest reporting station within 50 km."""
+    t = Tables(spark, data_dir)
+    # Written first, so that Spark knows its true size when it plans the join with the archive.
+    path = work_dir(spark, "stations_near_codes", uuid.uuid4().hex)
+    stations_near_codes(t.airport_list, t.airport_codes, t.station_catalog).write.parquet(path)
+    return nearest_hourly(t.archive_lines, spark.read.parquet(path))
+
+
+def low_weather_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instrument-condition hours joined into events, by following hours or by airports within 300 km."""
+    ensure_checkpoint_dir(spark)
+    categories = derived.flight_category_hourly(spark, data_dir).filter(F.col("category").isin("IFR", "LIFR"))
+    hours = series._hourly_with_start(categories).select(
+        "icao", "hour_start", (F.col("category") == "LIFR").alias("severe")
+    )
+    near = _neighbour_pairs(spark, data_dir, 300.0).filter(F.col("icao") < F.col("nbr"))
+    return weather_events(hours, near, lambda table: table.checkpoint())
