@@ -12,13 +12,12 @@ the line's file and number, without a time limit.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aerowx import schemas
 from aerowx.functions import fields as fx
@@ -115,16 +114,18 @@ def stream_loader_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_complete(spark, out, root)
 
 
-def publish_complete(spark: SparkSession, aggregated: DataFrame, root: str) -> DataFrame:
-    """Runs a streaming aggregation in complete mode; each trigger's result is written under
-    its batch id and recorded as published only after the write. Returns the latest result.
+def publish_complete(
+    spark: SparkSession, aggregated: DataFrame, root: str, finish: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> DataFrame:
+    """Runs a streaming aggregation in complete mode; each trigger's result, after ``finish``, is
+    written under its batch id and recorded as published only after the write. Returns the latest.
 
     Used where the state is bounded by the calendar (one row per hour or airport-day), so
     the complete result stays small while every late line still updates its group.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/result/batch={batch_id}")
+        finish(batch).write.mode("overwrite").parquet(f"{root}/result/batch={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(f"{root}/published")
 
     _run(aggregated.writeStream.outputMode("complete").foreachBatch(publish), f"{root}/ck")
@@ -162,21 +163,16 @@ def _clean_table_stream(
     data_dir: str,
     name: str,
     refresh: Callable[[DataFrame, DataFrame, str], None],
-    prepare: Callable[[DataFrame, int, str, DataFrame], DataFrame] | None = None,
 ) -> str:
     """Runs the incremental clean load over the line stream; after each batch ``refresh``
-    rebuilds a derived table for the airports the batch touched. ``prepare`` may first cut
-    each batch down (it gets the batch, its id, the root folder and the stations). Returns
-    the root folder."""
+    rebuilds a derived table for the airports the batch touched. Returns the root folder."""
     root = _root(spark, name)
     loader = IncrementalCleanLoad(spark, f"{root}/clean", _stations(spark, data_dir))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch is bounded by the trigger size; it is read several times below.
-        landed = batch = batch.persist()
+        batch = batch.persist()
         try:
-            if prepare is not None:
-                batch = prepare(batch, batch_id, root, loader.stations).persist()
             touched = cl.station_lines(batch, loader.stations).select("icao").distinct()
             if touched.isEmpty():
                 return
@@ -184,7 +180,6 @@ def _clean_table_stream(
             refresh(loader.table(), touched, root)
         finally:
             batch.unpersist()
-            landed.unpersist()
 
     _run(line_stream(spark, data_dir).writeStream.foreachBatch(on_batch), f"{root}/ck")
     return root
@@ -206,75 +201,131 @@ def stream_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/hourly").select(*schemas.HOURLY_COLUMNS)
 
 
-def _split_late(batch: DataFrame, batch_id: int, root: str, stations: DataFrame) -> DataFrame:
-    """Sets aside the batch's late lines and returns the others.
+def _newest_before(per_load: DataFrame) -> DataFrame:
+    """Adds `newest_before`, the greatest `newest` among rows of an earlier `loaded_at`.
 
-    A line loaded at t is late when its observation time is more than three hours before
-    M(t), the latest observation time among valid lines loaded strictly before t. M(t) is
-    the carried maximum of earlier batches combined with the batch's own earlier lines:
-    the batch is reduced to the greatest observation per load time, then per load minute;
-    a running maximum over the minutes and one within each minute give M(t) without
-    ordering the whole batch in one task. Each batch's state row and late lines are
-    written under its batch id, so a replayed batch reproduces them.
+    `per_load` has one row per `loaded_at`. A running maximum over load minutes and one within
+    each minute avoid sorting all load times in one task; the minutes are bounded by the calendar.
     """
-    spark = batch.sparkSession
-    state_path = f"{root}/watermark"
-    prev = None
-    if path_exists(spark, state_path):
-        prev = spark.read.parquet(state_path).filter(F.col("batch") < batch_id).agg(F.max("max_obs")).first()[0]
-    parsed = cl.station_lines(batch, stations)
-    valid = parsed.filter(F.col("clean_ok")).select("loaded_at", "obs_time")
-    per_load = valid.groupBy("loaded_at").agg(F.max("obs_time").alias("_g")).withColumn(
-        "_minute", F.date_trunc("minute", F.col("loaded_at"))
+    per_load = per_load.withColumn("_minute", F.date_trunc("minute", "loaded_at"))
+    earlier = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = per_load.groupBy("_minute").agg(F.max("newest").alias("_top"))
+    minutes = minutes.select("_minute", F.max("_top").over(earlier).alias("_before"))
+    within = Window.partitionBy("_minute").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        per_load.withColumn("_within", F.max("newest").over(within))
+        .join(minutes, "_minute")
+        .select("loaded_at", "newest", F.greatest("_before", "_within").alias("newest_before"))
     )
-    from pyspark.sql import Window
-
-    per_minute = per_load.groupBy("_minute").agg(F.max("_g").alias("_gm"))
-    # One row per load minute of this batch: the running maximum over minutes is small.
-    before_minute = per_minute.withColumn(
-        "_before_minute", F.max("_gm").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_minute", "_before_minute")
-    in_minute = per_load.withColumn(
-        "_before_in_minute",
-        F.max("_g").over(Window.partitionBy("_minute").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    marks = in_minute.join(before_minute, "_minute").select(
-        "loaded_at",
-        F.greatest(
-            F.col("_before_minute"), F.col("_before_in_minute"), F.lit(prev).cast("timestamp_ntz")
-        ).alias("_m"),
-    )
-    lines = parsed.join(marks, "loaded_at", "left")
-    late_cond = F.coalesce(F.col("obs_time") < F.timestamp_add("HOUR", F.lit(-3), F.col("_m")), F.lit(False))
-    late = lines.filter(F.col("clean_ok") & late_cond)
-    late.select("source_file", "line_no", "loaded_at", "obs_time", F.col("_m").alias("max_seen")).dropDuplicates(
-        ["source_file", "line_no"]
-    ).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch").parquet(f"{root}/late")
-    batch_max = valid.agg(F.max("obs_time")).first()[0]
-    carried = max([x for x in (prev, batch_max) if x is not None], default=None)
-    spark.createDataFrame([(batch_id, carried)], "batch long, max_obs timestamp_ntz").write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(state_path)
-    on_time = lines.filter(~(F.col("clean_ok") & late_cond))
-    return on_time.select(*[c.name for c in schemas.ARCHIVE_LINES.fields])
 
 
-def stream_hourly_weather_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lenient hourly means over the lines that were not late when they landed.
+def _hours_of_last_station(rows: DataFrame) -> DataFrame:
+    """Lenient hourly means; of stations that share an icao, the greatest with rows in an hour counts there."""
+    hour = Window.partitionBy("date", "icao", fx.hour_of(F.col("time")))
+    station = F.struct("usaf", "wban")
+    kept = rows.withColumn("_kept", F.max(station).over(hour)).filter(station == F.col("_kept"))
+    return sm.hourly_means(kept.select(*schemas.CLEAN_COLUMNS).distinct(), skip_nulls=True)
+
+
+class FinalHours:
+    """Hourly means that are written once, when no line can change them any more.
 
-    Lines arrive in ``loaded_at`` order; a line whose observation is more than three hours
-    behind the newest observation already seen is set aside in the ``late`` sink, and the
-    hourly means are maintained from the other lines as in ``stream_hourly_weather``.
+    A line is late when its observation is more than ``LATENESS_H`` hours behind the newest
+    observation among the lines loaded before it. An hour is final once every further line of it
+    would be late. Each micro-batch writes under its number in ``root``: ``late`` (lines set
+    aside), ``hours`` (means that became final), ``open`` (clean rows of hours that are not
+    final, a few hours' worth) and, last, ``progress``. A batch that is run again after a stop
+    starts from the batch before it and replaces its own folders.
+
+    Lines are expected in the order of their load times. A line of an hour that is already final
+    is set aside, whenever it was loaded; so is a repeated copy that lands that late.
     """
 
-    def refresh(clean: DataFrame, touched: DataFrame, root: str) -> None:
-        rows = clean.join(touched, "icao", "left_semi")
-        _rewrite_by_icao(sm.hourly_means(rows, skip_nulls=True), f"{root}/hourly")
+    LATENESS_H = 3
 
-    root = _clean_table_stream(spark, data_dir, "hourly_watermarked", refresh, _split_late)
-    return spark.read.parquet(f"{root}/hourly").select(*schemas.HOURLY_COLUMNS)
+    def __init__(self, spark: SparkSession, root: str, stations: DataFrame):
+        self.spark, self.root, self.stations = spark, root, stations
+
+    def _last(self, before: int | None = None):
+        """The progress of the last finished batch, or None."""
+        if not path_exists(self.spark, f"{self.root}/progress"):
+            return None
+        done = self.spark.read.parquet(f"{self.root}/progress")
+        if before is not None:
+            done = done.filter(F.col("batch") < before)
+        return done.orderBy(F.desc("batch")).first()
+
+    def _final(self, newest) -> "F.Column":
+        """Whether the hour of ``obs_time`` can only get late lines after an observation at ``newest``."""
+        end = F.timestamp_add("HOUR", F.lit(1 + self.LATENESS_H), F.date_trunc("hour", "obs_time").cast("timestamp_ntz"))
+        return F.coalesce(end <= F.lit(newest).cast("timestamp_ntz"), F.lit(False))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        valid = cl.clean_rows(cl.station_lines(batch, self.stations), F.col("loaded_at"), F.col("obs_time")).persist()
+        try:
+            self._apply(valid, batch_id)
+        finally:
+            valid.unpersist()
+
+    def _apply(self, valid: DataFrame, batch_id: int) -> None:
+        last = self._last(batch_id)
+        loads = valid.select("loaded_at", F.col("obs_time").alias("newest"))
+        if last:
+            # Two rows stand for all earlier batches: the last load time, and everything before it.
+            before = last["loaded_at"] - dt.timedelta(microseconds=1)
+            seen = [(last["loaded_at"], last["newest"]), (before, last["newest_before"])]
+            loads = loads.unionByName(self.spark.createDataFrame(seen, loads.schema))
+        marks = _newest_before(loads.groupBy("loaded_at").agg(F.max("newest").alias("newest"))).persist()
+        try:
+            top = marks.orderBy(F.desc("loaded_at")).first()
+            if top is None:
+                return
+            behind = F.col("obs_time") < F.timestamp_add("HOUR", F.lit(-self.LATENESS_H), F.col("newest_before"))
+            late = F.coalesce(behind, F.lit(False)) | self._final(last["newest_before"] if last else None)
+            lines = valid.join(marks.drop("newest"), "loaded_at").withColumn("late", late)
+            self._write(
+                lines.filter("late").select("source_file", "line_no", "loaded_at", "obs_time", "newest_before").distinct(),
+                "late", batch_id,
+            )
+            rows = lines.filter(~F.col("late")).select("usaf", "wban", "obs_time", *schemas.CLEAN_COLUMNS)
+            if last:
+                rows = rows.unionByName(self.spark.read.parquet(f"{self.root}/open/batch={last['batch']}"))
+            final = self._final(top["newest_before"])
+            self._write(_hours_of_last_station(rows.filter(final)), "hours", batch_id)
+            self._write(rows.filter(~final).distinct(), "open", batch_id)
+            progress = [(top["loaded_at"], top["newest"], top["newest_before"])]
+            self._write(self.spark.createDataFrame(progress, marks.schema), "progress", batch_id)
+        finally:
+            marks.unpersist()
+
+    def _write(self, table: DataFrame, name: str, batch_id: int) -> None:
+        table.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
+
+    def final(self) -> DataFrame:
+        """Hours that no line can change any more."""
+        return self.spark.read.parquet(f"{self.root}/hours").select(*schemas.HOURLY_COLUMNS)
+
+    def so_far(self) -> DataFrame:
+        """The final hours and, from the lines that have landed, those still open."""
+        still_open = self.spark.read.parquet(f"{self.root}/open/batch={self._last()['batch']}")
+        return self.final().unionByName(_hours_of_last_station(still_open))
+
+
+def final_hours(
+    spark: SparkSession, source: str, stations: DataFrame, root: str, max_files_per_trigger: int | None = None
+) -> FinalHours:
+    """Runs the lines of ``source`` that have not been read yet into the final hours kept in ``root``."""
+    hours = FinalHours(spark, root, stations)
+    _run(line_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(hours.apply), f"{root}/ck")
+    return hours
+
+
+def stream_hourly_weather_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenient hourly means over the lines that were not late, each hour written once it is final.
+
+    The hours still open when the stream has read everything are averaged from what has landed.
+    """
+    return final_hours(spark, data_dir, _stations(spark, data_dir), _root(spark, "final_hours")).so_far()
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,36 +339,33 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/current").select("icao", "obs_time", *schemas.CLEAN_MEASURES)
 
 
-_SILENCE_SCHEMA = "usaf string, wban string, silent_from timestamp_ntz, silent_to timestamp_ntz, silent_hours double"
-
-
-def _silences(key, pdfs, state: GroupState):
-    """Per station: consecutive load times more than three hours apart, across batches."""
-    last = state.get[0] if state.exists else None
-    times = pd.concat([p["loaded_at"] for p in pdfs]).sort_values()
-    out = []
-    for t in times:
-        if last is not None and (t - last).total_seconds() > 3 * 3600:
-            out.append((key[0], key[1], last, t, (t - last).total_seconds() / 3600.0))
-        last = t if last is None or t > last else last
-    state.update((last,))
-    yield pd.DataFrame(out, columns=["usaf", "wban", "silent_from", "silent_to", "silent_hours"])
+def _pauses(loads: DataFrame) -> DataFrame:
+    """Pauses of more than three hours between the load hours of each station."""
+    in_order = Window.partitionBy("usaf", "wban").orderBy("load_hour")
+    hours = tc.seconds_between(F.col("silent_from"), F.col("silent_to")) / 3600.0
+    return (
+        loads.select("usaf", "wban", F.lag("last_load").over(in_order).alias("silent_from"), F.col("first_load").alias("silent_to"))
+        .withColumn("silent_hours", hours)
+        .filter(F.col("silent_hours") > 3)
+    )
 
 
-def stream_station_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for pauses of more than three hours of load time in a station's lines.
+def silence_alerts(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Alerts for the lines of ``source`` read so far; ``root`` keeps the state between runs.
 
-    A custom stateful operator: each station's state is its last load time, so the alert
-    for a pause is raised by the first line after it, in whichever batch that arrives.
+    The state is the first and last load time of each station and load hour. These merge in any
+    order, so a load that lands late closes or splits the pause that it falls into. No pause of
+    over three hours can lie within one load hour.
     """
-    root = _root(spark, "silence")
-    lines = line_stream(spark, data_dir).select(
-        fx.file_usaf(F.col("source_file")).alias("usaf"),
-        fx.file_wban(F.col("source_file")).alias("wban"),
-        "loaded_at",
+    lines = line_stream(spark, source).select(
+        fx.file_usaf(F.col("source_file")).alias("usaf"), fx.file_wban(F.col("source_file")).alias("wban"), "loaded_at"
     )
-    alerts = lines.groupBy("usaf", "wban").applyInPandasWithState(
-        _silences, _SILENCE_SCHEMA, "last timestamp_ntz", "append", GroupStateTimeout.NoTimeout
+    loads = lines.groupBy("usaf", "wban", F.date_trunc("hour", "loaded_at").alias("load_hour")).agg(
+        F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load")
     )
-    _run(alerts.writeStream.outputMode("append").format("parquet").option("path", f"{root}/alerts"), f"{root}/ck")
-    return spark.read.parquet(f"{root}/alerts")
+    return publish_complete(spark, loads, root, _pauses)
+
+
+def stream_station_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for pauses of more than three hours of load time in a station's lines."""
+    return silence_alerts(spark, data_dir, _root(spark, "silence"))

@@ -60,24 +60,3 @@ def test_incremental_load_equals_batch(spark, sf001):
 )
 def test_stream_equals_batch(spark, sf001, stream, batch):
     assert_same_rows(JOBS[stream](spark, sf001).toPandas(), JOBS[batch](spark, sf001).toPandas())
-
-
-def test_watermarked_stream_matches_brute_force(spark, sf001):
-    """Late lines computed row by row in pandas give the same hourly table as the stream."""
-    import pandas as pd
-
-    from aerowx.operators import clean as cl
-    from aerowx.operators import summaries as sm
-    from aerowx.sources.tables import Tables
-
-    lines = Tables(spark, sf001).archive_lines
-    stations = core.destination_stations(spark, sf001)
-    valid = cl.station_lines(lines, stations).filter(F.col("clean_ok"))
-    pdf = valid.select("source_file", "line_no", "loaded_at", "obs_time").toPandas()
-    seen = pdf.groupby("loaded_at")["obs_time"].max().sort_index().cummax().shift(1)
-    pdf["m"] = pdf["loaded_at"].map(seen)
-    late = pdf[pdf["obs_time"] < pdf["m"] - pd.Timedelta(hours=3)][["source_file", "line_no"]].drop_duplicates()
-    kept = lines.join(spark.createDataFrame(late), ["source_file", "line_no"], "left_anti")
-    expected = sm.hourly_means(cl.clean_observations(kept, stations), skip_nulls=True)
-    actual = JOBS["stream_hourly_weather_watermarked"](spark, sf001)
-    assert_same_rows(actual.toPandas(), expected.toPandas())
