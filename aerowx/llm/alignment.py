@@ -1,9 +1,10 @@
 """Alignment of two tokenizers over a corpus.
 
-Tokens of both tokenizers are linked where they end at the same byte of a text. A first pass
-finds the distinct pairs of linked tokens and counts them: the pairs get a minimal perfect
-hash, every task adds its links to a dense vector indexed by it, and the vectors are summed in
-a tree. A second pass aligns the documents again and looks up how common each link is.
+Tokens of both tokenizers are linked where they end at the same byte of a text. The texts are
+tokenised once and their ids stored. A first pass over the ids finds the distinct pairs of linked
+tokens and counts them: the pairs get a minimal perfect hash, every task adds its links to a dense
+vector indexed by it, and the vectors are summed in a tree. A second pass aligns the documents
+again and looks up how common each link is.
 
 Linked tokens end alike, so the bytes of one end those of the other. There are thus no more
 pairs than the two vocabularies have bytes, about a million, however large the corpus is. That
@@ -16,8 +17,9 @@ import base64
 import hashlib
 import os
 import re
-from collections import Counter
+from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +39,13 @@ ODD_SPACE = re.compile(r"\s\s|^\s|\s$")
 """A text without these can be split at every space."""
 
 REMEMBERED = 500_000
-"""Words whose alignment a task keeps at a time."""
+"""Words whose tokens a task keeps at a time."""
+
+IDS = "H"
+"""How token ids are stored: in 16 bits, as both vocabularies have fewer than 65,536 tokens."""
+
+PORTION = 2**21
+"""Bytes of ids of one tokenizer that are aligned at a time; a longer document makes a portion by itself."""
 
 FAN_IN = 16
 """Vectors that are summed into one at each level of the tree."""
@@ -46,12 +54,35 @@ SUMS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
 class Word(NamedTuple):
-    """Tokens of one word with the space before it, and the pairs that end together."""
+    """The stored ids of a word with the space before it, and those of each stretch that both split alike."""
 
-    n_a: int
-    n_b: int
+    a: bytes
+    b: bytes
     groups: str
-    pairs: tuple[int, ...]
+
+
+class Vocabularies(NamedTuple):
+    """The bytes of every token, by id."""
+
+    a: list[bytes]
+    b: list[bytes]
+
+
+@lru_cache(maxsize=1)
+def vocabularies(folder: str) -> Vocabularies:
+    """The tokens of `byte_bpe_50k` (A) and `piece_bpe_32k` (B) in a folder."""
+    import sentencepiece
+
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
+    return Vocabularies(
+        [ranks.get(i, b"") for i in range(max(ranks) + 1)],
+        [
+            bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
+            for i, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))
+        ],
+    )
 
 
 def split_words(text: str) -> list[str]:
@@ -59,10 +90,8 @@ def split_words(text: str) -> list[str]:
     return SINGLE_SPACE.split(text) if ODD_SPACE.search(text) else text.split(" ")
 
 
-def word_aligner(folder: str, with_groups: bool = True) -> Callable[[list[str]], list[Word | None]]:
-    """Aligns words by the vocabularies `byte_bpe_50k` (A) and `piece_bpe_32k` (B) of a folder.
-
-    `groups` lists the ids of each stretch that both split alike, or is left empty on request.
+def word_aligner(folder: str) -> Callable[[list[str]], list[Word | None]]:
+    """Tokenises words by both vocabularies of a folder and groups the tokens that cover the same bytes.
 
     Special tokens' strings are plain text. A word whose tokens do not give its bytes back,
     as when a tokenizer replaces characters, has no alignment.
@@ -73,18 +102,10 @@ def word_aligner(folder: str, with_groups: bool = True) -> Callable[[list[str]],
 
     exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     exact.encode_special_tokens = True
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    a_bytes, b_bytes = vocabularies(folder)
+    ranks = {token: rank for rank, token in enumerate(a_bytes) if token}
     merge = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-    a_bytes = {rank: token for token, rank in ranks.items()}
-    b_bytes = [
-        bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
-        for i, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))
-    ]
-
-    a_lengths = {i: len(token) for i, token in a_bytes.items()}
-    b_lengths = [*map(len, b_bytes)]
 
     def a_ids(word: str) -> list[int]:
         # Both splitters agree on common characters; others follow the tokenizer's own tables.
@@ -96,26 +117,24 @@ def word_aligner(folder: str, with_groups: bool = True) -> Callable[[list[str]],
         a, data = a_ids(" " + word), b" " + word.encode()
         if b"".join([a_bytes[i] for i in a]) != data or b"".join([b_bytes[i] for i in b]) != data:
             return None
-        groups, pairs = [], []
+        groups = []
         i = j = a_first = b_first = 0
-        a_end, b_end = a_lengths[a[0]], b_lengths[b[0]]
+        a_end, b_end = len(a_bytes[a[0]]), len(b_bytes[b[0]])
         while True:
             if a_end == b_end:
-                pairs.append(a[i] * len(b_bytes) + b[j])
                 i, j = i + 1, j + 1
-                if with_groups:
-                    groups.append(f"{','.join(map(str, a[a_first:i]))}|{','.join(map(str, b[b_first:j]))}")
-                    a_first, b_first = i, j
+                groups.append(f"{','.join(map(str, a[a_first:i]))}|{','.join(map(str, b[b_first:j]))}")
+                a_first, b_first = i, j
                 if i == len(a):
-                    return Word(i, j, ";".join(groups), tuple(pairs))
-                a_end += a_lengths[a[i]]
-                b_end += b_lengths[b[j]]
+                    return Word(array(IDS, a).tobytes(), array(IDS, b).tobytes(), ";".join(groups))
+                a_end += len(a_bytes[a[i]])
+                b_end += len(b_bytes[b[j]])
             elif a_end < b_end:
                 i += 1
-                a_end += a_lengths[a[i]]
+                a_end += len(a_bytes[a[i]])
             else:
                 j += 1
-                b_end += b_lengths[b[j]]
+                b_end += len(b_bytes[b[j]])
 
     return lambda words: [align(word, b) for word, b in zip(words, pieces.encode(words, num_threads=1), strict=True)]
 
@@ -140,23 +159,70 @@ class Known(dict):
         return [] if None in values else values
 
 
-def linked_pairs(docs: DataFrame, folder: str) -> DataFrame:
-    """Pairs of tokens that end together, as one number `pair`, and their links `n` in each task."""
+def tokenised(docs: DataFrame, folder: str) -> DataFrame:
+    """The ids `a` and `b` of each text by both tokenizers, and `groups_sha256`; all empty if they do not align."""
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        align = word_aligner(folder, with_groups=False)
-        known = Known(lambda words: [word and word.pairs for word in align(words)])
-        counts: Counter[int] = Counter()
+    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = Known(word_aligner(folder))
         for frame in frames:
-            seen: Counter[tuple[int, ...]] = Counter()
+            rows = []
             for text in frame["text"]:
-                seen.update(known.of(text))
-            for pairs, n in seen.items():
-                for pair in pairs:
-                    counts[pair] += n
-        yield pd.DataFrame({"pair": list(counts), "n": list(counts.values())}, dtype="int64")
+                if words := known.of(text):
+                    a, b, groups = zip(*words, strict=True)
+                    rows.append((b"".join(a), b"".join(b), hashlib.sha256(";".join(groups).encode()).hexdigest()))
+                else:
+                    rows.append((b"", b"", ""))
+            out = pd.DataFrame(rows, columns=["a", "b", "groups_sha256"])
+            out.insert(0, "doc_id", frame["doc_id"].array)
+            yield out
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {kind}, a binary, b binary, groups_sha256 string")
+
+
+class Links(NamedTuple):
+    """Pairs of tokens that end together in a run of documents, and where each document's tokens and pairs end."""
 
-    return docs.select("text").mapInPandas(count, "pair long, n long")
+    pairs: np.ndarray
+    a_ends: np.ndarray
+    b_ends: np.ndarray
+    ends: np.ndarray
+
+
+def portions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of `frames` in order, in runs of about `PORTION` bytes of ids."""
+    for frame in frames:
+        for _, rows in frame.groupby(frame["a"].map(len).cumsum() // PORTION):
+            yield rows
+
+
+def aligner(folder: str) -> Callable[[pd.DataFrame], Links]:
+    """Links the stored ids of documents, all at once: both tokenizers cover the same bytes of each."""
+    a_sizes, b_sizes = (np.array([*map(len, tokens)]) for tokens in vocabularies(folder))
+
+    def link(rows: pd.DataFrame) -> Links:
+        a, b = (np.frombuffer(b"".join(rows[side]), IDS).astype(np.int64) for side in "ab")
+        a_ends, b_ends = (rows[side].map(len).to_numpy("int64").cumsum() // array(IDS).itemsize for side in "ab")
+        a_bytes, b_bytes = a_sizes[a].cumsum(), b_sizes[b].cumsum()
+        j = np.searchsorted(b_bytes, a_bytes)
+        i = np.flatnonzero(b_bytes[j] == a_bytes)
+        return Links(a[i] * len(b_sizes) + b[j[i]], a_ends, b_ends, np.searchsorted(i, a_ends))
+
+    return link
+
+
+def linked_pairs(tokens: DataFrame, folder: str) -> DataFrame:
+    """Pairs of tokens that end together, as one number `pair`, and their links `n` in each task."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        link = aligner(folder)
+        total = pd.Series(dtype="int64", index=pd.Index([], dtype="int64"))
+        for rows in portions(frames):
+            pairs, n = np.unique(link(rows).pairs, return_counts=True)
+            total = pd.concat([total, pd.Series(n, pairs)]).groupby(level=0).sum()
+        yield pd.DataFrame({"pair": total.index, "n": total.array}, dtype="int64")
+
+    return tokens.select("a", "b").mapInPandas(count, "pair long, n long")
 
 
 def summed_vector(found: DataFrame, index: PerfectHash, n: int) -> np.ndarray:
@@ -200,56 +266,32 @@ def align_tokens(docs: DataFrame, folder: str) -> DataFrame:
     Null and empty texts, and those that a tokenizer does not give back unchanged, have zeros
     and an empty digest, and add no counts. Repeated rows count each time.
     """
-    found = stored(linked_pairs(docs, folder))
+    tokens = stored(tokenised(docs, folder))
+    found = stored(linked_pairs(tokens, folder))
     pairs = np.sort(found.select("pair").distinct().toPandas()["pair"].to_numpy("int64"))
     index = PerfectHash.of(pairs)
     counts = summed_vector(found, index, len(pairs))
     keys = np.zeros_like(pairs)
     keys[index.numbers(pairs)] = pairs
     shared = docs.sparkSession.sparkContext.broadcast((index, keys, counts))
-    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import sentencepiece
-
         index, keys, counts = shared.value
-        b_size = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model")).get_piece_size()
+        link, b_size = aligner(folder), len(vocabularies(folder).b)
         highest = np.zeros(b_size, np.int64)
         np.maximum.at(highest, keys % b_size, counts)
-        align = word_aligner(folder)
-
-        def learn(words: list[str]) -> list[tuple | None]:
-            aligned = align(words)
-            pairs = np.array([pair for word in aligned if word for pair in word.pairs], np.int64)
+        for rows in portions(frames):
+            pairs, a_ends, b_ends, ends = link(rows)
             at = index.numbers(pairs)
             if not np.array_equal(keys[at], pairs):
-                raise ValueError("the documents changed between the two passes")
+                raise ValueError("a pair of tokens is missing from the counts")
             count = counts[at]
-            best = (count == highest[pairs % b_size]).tolist()
-            count = count.tolist()
-            out: list[tuple | None] = []
-            end = 0
-            for word in aligned:
-                if word:
-                    start, end = end, end + len(word.pairs)
-                    out.append((word.n_a, word.n_b, end - start, sum(best[start:end]), sum(count[start:end]), word.groups))
-                else:
-                    out.append(None)
-            return out
-
-        known = Known(learn)
-        for frame in frames:
-            rows = []
-            for text in frame["text"]:
-                if values := known.of(text):
-                    n_a, n_b, links, best, total, groups = zip(*values, strict=True)
-                    digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
-                    rows.append((sum(n_a), sum(n_b), sum(links), sum(links), sum(best), sum(total), digest))
-                else:
-                    rows.append((0,) * len(SUMS) + ("",))
-            out = pd.DataFrame(rows, columns=[*SUMS, "groups_sha256"])
-            out.insert(0, "doc_id", frame["doc_id"].array)
-            yield out
+            best, total = (np.append(0, values.cumsum())[ends] for values in (count == highest[pairs % b_size], count))
+            sums = [np.diff(upto, prepend=0) for upto in (a_ends, b_ends, ends, ends, best, total)]
+            out = pd.DataFrame(dict(zip(SUMS, sums, strict=True)), dtype="int64")
+            out.insert(0, "doc_id", rows["doc_id"].array)
+            yield out.assign(groups_sha256=rows["groups_sha256"].array)
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
     fields = ", ".join(f"{name} long" for name in SUMS)
-    return docs.select("doc_id", "text").mapInPandas(look_up, f"doc_id {kind}, {fields}, groups_sha256 string")
+    return tokens.mapInPandas(look_up, f"doc_id {kind}, {fields}, groups_sha256 string")
