@@ -103,6 +103,7 @@ def word_aligner(folder: str) -> Callable[[list[str]], list[Word | None]]:
     exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     exact.encode_special_tokens = True
     a_bytes, b_bytes = vocabularies(folder)
+    a_sizes, b_sizes = [*map(len, a_bytes)], [*map(len, b_bytes)]
     ranks = {token: rank for rank, token in enumerate(a_bytes) if token}
     merge = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
@@ -118,23 +119,23 @@ def word_aligner(folder: str) -> Callable[[list[str]], list[Word | None]]:
         if b"".join([a_bytes[i] for i in a]) != data or b"".join([b_bytes[i] for i in b]) != data:
             return None
         groups = []
-        i = j = a_first = b_first = 0
-        a_end, b_end = len(a_bytes[a[0]]), len(b_bytes[b[0]])
-        while True:
-            if a_end == b_end:
-                i, j = i + 1, j + 1
-                groups.append(f"{','.join(map(str, a[a_first:i]))}|{','.join(map(str, b[b_first:j]))}")
-                a_first, b_first = i, j
-                if i == len(a):
-                    return Word(array(IDS, a).tobytes(), array(IDS, b).tobytes(), ";".join(groups))
-                a_end += len(a_bytes[a[i]])
-                b_end += len(b_bytes[b[j]])
-            elif a_end < b_end:
-                i += 1
-                a_end += len(a_bytes[a[i]])
-            else:
-                j += 1
-                b_end += len(b_bytes[b[j]])
+        i = j = 0
+        while i < len(a):
+            a_first, b_first = i, j
+            a_size, b_size = a_sizes[a[i]], b_sizes[b[j]]
+            i, j = i + 1, j + 1
+            if a_size == b_size:
+                groups.append(f"{a[a_first]}|{b[b_first]}")
+                continue
+            while a_size != b_size:
+                if a_size < b_size:
+                    a_size += a_sizes[a[i]]
+                    i += 1
+                else:
+                    b_size += b_sizes[b[j]]
+                    j += 1
+            groups.append(f"{','.join(map(str, a[a_first:i]))}|{','.join(map(str, b[b_first:j]))}")
+        return Word(array(IDS, a).tobytes(), array(IDS, b).tobytes(), ";".join(groups))
 
     return lambda words: [align(word, b) for word, b in zip(words, pieces.encode(words, num_threads=1), strict=True)]
 
