@@ -115,8 +115,18 @@ def clean_observations(
         return rows.select(*schemas.CLEAN_COLUMNS).distinct()
     if shared_icao != "last":
         raise ValueError(f"shared_icao must be 'last' or 'merge', not {shared_icao!r}")
-    per_station = rows.select("usaf", "wban", *schemas.CLEAN_COLUMNS).distinct()
-    return keep_last_station(per_station).select(*schemas.CLEAN_COLUMNS)
+    return keep_last_station(_per_station(rows)).select(*schemas.CLEAN_COLUMNS)
+
+
+def _per_station(rows: DataFrame) -> DataFrame:
+    return rows.select("usaf", "wban", *schemas.CLEAN_COLUMNS).distinct()
+
+
+def station_reports(
+    lines: DataFrame, stations: DataFrame, years: Sequence[int] = schemas.DEFAULT_YEARS
+) -> DataFrame:
+    """Distinct clean reports of every selected station, before one is kept per airport and year."""
+    return _per_station(clean_rows(station_lines(lines, stations, years)))
 
 
 def all_station_rows(

@@ -135,6 +135,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines that pass every check (length, date, time and measure fields)."""
-    return unique_lines(parse_lines(lines).filter(F.col("reason").isNull()))
+def checked_lines(lines: DataFrame, *columns: Column | str) -> DataFrame:
+    """Distinct lines that pass every check (length, date, time and measure fields).
+
+    Besides the file's station and year they carry only ``columns``, so that the shuffle which
+    removes retried copies moves no field that the caller does not read.
+    """
+    passed = parse_lines(lines).filter(F.col("reason").isNull())
+    return (
+        passed.select("source_file", "line_no", "file_usaf", "file_wban", "file_year", *columns)
+        .distinct()
+    )

@@ -12,12 +12,13 @@ from aerowx.functions import fields as fx
 from aerowx.functions import rounding
 
 
-def hourly_means(clean: DataFrame, skip_nulls: bool = False) -> DataFrame:
+def hourly_means(clean: DataFrame, skip_nulls: bool = False, complete: Sequence[str] = ()) -> DataFrame:
     """Mean of each measure per (date, icao, UTC hour), rounded to 2 decimals, halves to even.
 
     By default one missing value makes that hour's mean missing, as in the legacy tables;
-    ``skip_nulls=True`` averages the non-missing values instead. Only sums and counts are
-    aggregated, so Spark combines partial aggregates map-side before the one shuffle.
+    ``skip_nulls=True`` averages the non-missing values instead. For each hourly measure in
+    ``complete`` a column ``<measure>_complete`` tells whether no report of the hour lacked it, so
+    that one table serves readers of both kinds of mean. Only sums and counts are aggregated, so Spark combines partial aggregates map-side before the one shuffle.
     """
     keyed = clean.withColumn("_hour", fx.hour_of(F.col("time")))
     aggs = [F.count(F.lit(1)).alias("_n")]
@@ -31,6 +32,8 @@ def hourly_means(clean: DataFrame, skip_nulls: bool = False) -> DataFrame:
         if not skip_nulls:
             mean = F.when(F.col(f"_c_{m.clean}") == F.col("_n"), mean)
         out.append(mean.alias(m.hourly))
+        if m.hourly in complete:
+            out.append((F.col(f"_c_{m.clean}") == F.col("_n")).alias(f"{m.hourly}_complete"))
     return grouped.select(*out)
 
 

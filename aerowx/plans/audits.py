@@ -129,13 +129,9 @@ def archive_manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _checked(t: Tables) -> DataFrame:
-    return decode.checked_lines(t.archive_lines)
-
-
 def station_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each station reported in each year of its files."""
-    rows = _checked(Tables(spark, data_dir))
+    rows = decode.checked_lines(Tables(spark, data_dir).archive_lines, "obs_date", "obs_time")
     in_year = F.year("obs_date") == F.col("file_year")
     hour_key = F.when(in_year, F.date_trunc("hour", F.col("obs_time")))
     agg = rows.groupBy(*_station_keys(), F.col("file_year").alias("year")).agg(
@@ -164,7 +160,6 @@ def station_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentinel_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of missing values per station-year and measure."""
-    rows = _checked(Tables(spark, data_dir))
     missing = {}
     for m in schemas.MEASURES:
         if m.raw in ("AA1_depth", "GA1_coverage_code"):
@@ -172,9 +167,12 @@ def sentinel_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
             is_missing = ~present | (fx.signed_int(F.col(m.raw)) == m.sentinel)
         else:
             is_missing = fx.signed_int(F.col(m.raw)) == m.sentinel
-        missing[m.clean] = F.sum(F.coalesce(is_missing, F.lit(False)).cast("bigint"))
+        missing[m.clean] = F.coalesce(is_missing, F.lit(False))
+    rows = decode.checked_lines(
+        Tables(spark, data_dir).archive_lines, *[v.alias(k) for k, v in missing.items()]
+    )
     agg = rows.groupBy(*_station_keys(), F.col("file_year").alias("year")).agg(
-        F.count(F.lit(1)).alias("n_reports"), *[v.alias(k) for k, v in missing.items()]
+        F.count(F.lit(1)).alias("n_reports"), *[F.count_if(k).alias(k) for k in missing]
     )
     stacked = agg.select(
         "usaf",
@@ -202,54 +200,45 @@ def sentinel_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retried lines, identical reports on different lines, and conflicting reports."""
-    t = Tables(spark, data_dir)
-    parsed = decode.parse_lines(t.archive_lines)
-    keys = [*_station_keys(), F.col("file_year").alias("year")]
-    retried = (
-        parsed.groupBy("source_file", "line_no", "file_usaf", "file_wban", "file_year")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .groupBy(*keys)
-        .agg(F.sum(F.col("_copies") - 1).alias("retried_rows"))
-    )
-    checked = decode.checked_lines(t.archive_lines).withColumn(
-        "_text", F.substr("record", F.lit(5))
-    )
-    same = (
-        checked.groupBy("file_usaf", "file_wban", "file_year", "_text")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(*keys)
-        .agg(F.sum(F.col("_n") - 1).alias("same_report"))
-    )
-    measure_fields = F.concat_ws(
+    """Retried lines, identical reports on different lines, and conflicting reports.
+
+    The archive is read once and counted in steps of ever fewer rows: copies to lines, lines to
+    report texts, texts to times, times to station-years. A text holds its date, time and
+    measures, so each text belongs to one time.
+    """
+    station = ["file_usaf", "file_wban", "file_year"]
+    measures = F.concat_ws(
         "|",
         *[F.coalesce(F.col(c), F.lit("\u0000")) for c in
           ("wind_speed", "ceiling_height", "visibility_distance", "temperature",
            "temperature_dewpoint", "air_pressure", "AA1_depth", "GA1_coverage_code")],
     )
-    conflicts = (
-        checked.groupBy("file_usaf", "file_wban", "file_year", "date", "time")
-        .agg(F.count_distinct(measure_fields).alias("_variants"))
-        .groupBy(*keys)
-        .agg(F.sum((F.col("_variants") >= 2).cast("bigint")).alias("conflicting_times"))
+    report = F.struct("date", "time", F.sha2(F.substr("record", F.lit(5)), 256).alias("text"), measures.alias("measures"))
+    lines = (
+        decode.parse_lines(Tables(spark, data_dir).archive_lines)
+        .groupBy("source_file", "line_no", *station)
+        .agg(F.count(F.lit(1)).alias("copies"), F.max(F.when(F.col("reason").isNull(), report)).alias("r"))
     )
-    return (
-        retried.join(same, ["usaf", "wban", "year"], "left")
-        .join(conflicts, ["usaf", "wban", "year"], "left")
-        .select(
-            "usaf",
-            "wban",
-            "year",
-            "retried_rows",
-            F.coalesce("same_report", F.lit(0)).cast("bigint").alias("same_report"),
-            F.coalesce("conflicting_times", F.lit(0)).cast("bigint").alias("conflicting_times"),
-        )
+    texts = lines.groupBy(*station, "r.date", "r.time", "r.text").agg(
+        F.sum(F.col("copies") - 1).alias("retried"),
+        F.count("r").alias("n_lines"),
+        F.max("r.measures").alias("measures"),
+    )
+    times = texts.groupBy(*station, "date", "time").agg(
+        F.sum("retried").alias("retried"),
+        F.sum(F.when(F.col("text").isNotNull(), F.col("n_lines") - 1)).alias("same"),
+        (F.min("measures") != F.max("measures")).alias("conflicting"),
+    )
+    return times.groupBy(*_station_keys(), F.col("file_year").alias("year")).agg(
+        F.sum("retried").alias("retried_rows"),
+        F.coalesce(F.sum("same"), F.lit(0)).cast("bigint").alias("same_report"),
+        F.count_if("conflicting").alias("conflicting_times"),
     )
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after observation reports land, per station and month of observation."""
-    rows = _checked(Tables(spark, data_dir))
+    rows = decode.checked_lines(Tables(spark, data_dir).archive_lines, "obs_date", "obs_time", "loaded_at")
     lag = tc.minutes_between_exact(F.col("obs_time"), F.col("loaded_at"))
     return rows.groupBy(*_station_keys(), tc.month_start(F.col("obs_date")).alias("obs_month")).agg(
         F.count(F.lit(1)).alias("n_reports"),
@@ -461,8 +450,9 @@ def published_hour_restatements(
     rows = cl.clean_rows(cl.station_lines(t.archive_lines, _destinations(t)), then.alias("published"))
     reports = rows.groupBy("usaf", "wban", *schemas.CLEAN_COLUMNS).agg(F.max("published").alias("published"))
     keys = ["date", "icao", "time_utc"]
-    old = sm.hourly_means(cl.keep_last_station(reports.filter("published")), skip_nulls=True)
-    new = sm.hourly_means(cl.keep_last_station(reports), skip_nulls=True)
+    # Both tables read the flag, so that Spark plans one aggregate of the reports for them.
+    old = sm.hourly_means(cl.keep_last_station(reports.filter(F.col("published"))), skip_nulls=True)
+    new = sm.hourly_means(cl.keep_last_station(reports.filter(F.col("published").isNotNull())), skip_nulls=True)
     both = old.select(*keys, F.struct(*schemas.HOURLY_MEASURES).alias("old")).join(
         new.select(*keys, F.struct(*schemas.HOURLY_MEASURES).alias("new")), keys, "full"
     )

@@ -114,12 +114,11 @@ def daily_from(rows: DataFrame, stations: DataFrame, zone_offsets: DataFrame, ke
 def daily_weather_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily extremes per airport and true local calendar day, one row per (date, icao)."""
     stations, lines = _stations_and_lines(spark, data_dir)
-    return daily_merged_from(lines, stations)
+    return daily_merged_from(cl.all_station_rows(lines, stations), stations)
 
 
-def daily_merged_from(lines: DataFrame, stations: DataFrame) -> DataFrame:
-    """Daily extremes by IANA local day from archive lines and the selected stations."""
-    rows = cl.all_station_rows(lines, stations)
+def daily_merged_from(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Daily extremes by IANA local day from clean rows of the selected stations, repeated or not."""
     zones = stations.select("usaf", "wban", "timezone").filter(F.col("timezone").isNotNull())
     local = rows.join(zones, ["usaf", "wban"], "inner").withColumn(
         "date",

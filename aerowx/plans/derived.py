@@ -15,8 +15,10 @@ from aerowx.functions import rounding
 from aerowx.functions import timecols as tc
 from aerowx.operators import clean as cl
 from aerowx.operators import stations as st
+from aerowx.operators import summaries as sm
 from aerowx.plans import core
 from aerowx.schemas import WIND_DIRECTION_SENTINEL
+from aerowx.session import stored
 from aerowx.sources.tables import Tables
 
 
@@ -60,22 +62,23 @@ def flight_category(ceiling_m: Column, visibility_m: Column) -> Column:
     )
 
 
-def _categorised(spark: SparkSession, data_dir: str) -> DataFrame:
+def categorised(hourly: DataFrame) -> DataFrame:
+    """Hourly means with their flight ``category``."""
     # The hourly ceiling and visibility carry the legacy tables' division by 10.
-    h = core.hourly_weather_lenient(spark, data_dir)
-    return h.withColumn(
+    return hourly.withColumn(
         "category", flight_category(F.col("ceiling_height_m") * 10, F.col("visibility_m") * 10)
     )
 
 
 def flight_category_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight category of each airport-hour from the mean ceiling and visibility."""
-    return _categorised(spark, data_dir).select("date", "icao", "time_utc", "category")
+    hourly = core.hourly_weather_lenient(spark, data_dir)
+    return categorised(hourly).select("date", "icao", "time_utc", "category")
 
 
 def ifr_hours_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instrument-condition hours per airport and UTC month."""
-    c = _categorised(spark, data_dir)
+    c = categorised(core.hourly_weather_lenient(spark, data_dir))
     ifr = F.col("category").isin("IFR", "LIFR")
     return (
         c.groupBy("icao", tc.month_start(F.col("date")).alias("month"))
@@ -153,24 +156,26 @@ def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per airport and local day: extremes, humidity, IFR hours and wet hours."""
-    daily = core.daily_weather_merged(spark, data_dir).select(
-        "date", "icao", "min_temperature", "max_temperature"
-    )
-    lenient = _categorised(spark, data_dir).select(
-        "date", "icao", "time_utc", "precip_mm", "category"
-    )
-    rh = relative_humidity_hourly(spark, data_dir).select("date", "icao", "time_utc", "rh_percent")
-    hourly = lenient.join(rh, ["date", "icao", "time_utc"], "left")
-    local = _local_hourly(spark, data_dir, hourly)
+    """One row per airport and local day: extremes, humidity, IFR hours and wet hours.
+
+    The extremes come from all stations and the hours from the kept one, so the stations' clean
+    reports are stored once and both are made from them. Humidity counts for hours in which no
+    report lacks temperature or dew point.
+    """
+    t = Tables(spark, data_dir)
+    stations = st.destination_stations(t.airport_list, t.airport_codes, t.station_catalog, t.zone_boxes)
+    reports = stored(cl.station_reports(t.archive_lines, stations), "station_reports")
+    daily = core.daily_merged_from(reports, stations).select("date", "icao", "min_temperature", "max_temperature")
+    hourly = sm.hourly_means(cl.keep_last_station(reports), skip_nulls=True, complete=["temperature_c", "dewpoint_c"])
+    humid = F.col("temperature_c_complete") & F.col("dewpoint_c_complete")
+    rh = F.when(humid, relative_humidity(F.col("temperature_c"), F.col("dewpoint_c")))
+    local = _local_hourly(spark, data_dir, categorised(hourly).withColumn("rh_percent", rh))
     per_day = local.groupBy("icao", F.to_date("local_date_time").alias("date")).agg(
         F.avg("rh_percent").alias("mean_rh"),
         F.sum(F.col("category").isin("IFR", "LIFR").cast("bigint")).alias("ifr_hours"),
         F.sum(F.coalesce(F.col("precip_mm") > 0, F.lit(False)).cast("bigint")).alias("wet_hours"),
         F.count(F.lit(1)).alias("n_hours"),
     )
-    t = Tables(spark, data_dir)
-    stations = st.destination_stations(t.airport_list, t.airport_codes, t.station_catalog, t.zone_boxes)
     single = st.single_zone_per_icao(stations).select("icao", F.lit(True).alias("_one_zone"))
     df = daily.join(per_day, ["date", "icao"], "left").join(single, "icao", "left")
     one = F.col("_one_zone").isNotNull()
@@ -189,10 +194,11 @@ def airport_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sky_cover_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of reports per sky-cover code for each airport and UTC month."""
-    c = core.clean_observations(spark, data_dir).filter(F.col("sky_cover_percent").isNotNull())
-    per_code = c.groupBy(
+    # Missing codes are dropped by their count of 0: a filter on the reports would reach only one
+    # of the two readers of the clean rows, and the archive would be decoded for each.
+    per_code = core.clean_observations(spark, data_dir).groupBy(
         "icao", tc.month_start(F.col("date")).alias("month"), F.col("sky_cover_percent").cast("int").alias("code")
-    ).agg(F.count(F.lit(1)).alias("n"))
+    ).agg(F.count("sky_cover_percent").alias("n")).filter(F.col("n") > 0)
     total = F.sum("n").over(Window.partitionBy("icao", "month"))
     return per_code.withColumn("share", F.col("n") / total)
 
@@ -322,11 +328,12 @@ def dst_mode_difference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th temperature percentiles per airport and UTC month."""
-    c = core.clean_observations(spark, data_dir).filter(F.col("temperature").isNotNull())
+    c = core.clean_observations(spark, data_dir)
     q = F.percentile_approx("temperature", [0.05, 0.5, 0.95], 10000)
     return (
         c.groupBy("icao", tc.month_start(F.col("date")).alias("month"))
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+        .agg(F.count("temperature").alias("n"), q.alias("_q"))
+        .filter(F.col("n") > 0)
         .select("icao", "month", "n", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p95"))
     )
 
@@ -345,20 +352,26 @@ def present_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         F.substring("time", 1, 2).cast("int").alias("hour"),
         F.split(F.coalesce(F.col("remark"), F.lit("")), " ").alias("tokens"),
     )
-    kept = cl.keep_last_station(rows)
-    flags = kept.select(
-        "icao",
-        "date",
-        "hour",
+    station_hour = ["usaf", "wban", "icao", "year", "date", "hour"]
+    flags = rows.select(
+        *station_hour,
         F.exists("tokens", lambda x: x.contains("TS")).alias("thunder"),
         F.exists("tokens", lambda x: x.isin("FG", "BCFG", "FZFG")).alias("fog"),
         F.exists("tokens", lambda x: x.startswith("FZ") | x.startswith("-FZ")).alias("freezing"),
     )
-    hours = flags.groupBy("icao", "date", "hour").agg(
+    per_station = flags.groupBy(*station_hour).agg(
         F.max(F.col("thunder").cast("int")).alias("t"),
         F.max(F.col("fog").cast("int")).alias("f"),
         F.max(F.col("freezing").cast("int")).alias("z"),
     )
+    # The last station of an airport and year counts; a window over station-hours finds it in one pass.
+    station = F.struct("usaf", "wban")
+    last = F.max(station).over(Window.partitionBy("icao", "year"))
+    kept = per_station.withColumn("_kept", station == last).filter("_kept")
+    # An hour can stand in the files of two years, which may keep different stations.
+    hours = kept.groupBy("icao", "date", "hour").agg(
+        *[F.max(c).alias(c) for c in ("t", "f", "z")]
+    )
     return hours.groupBy("icao", tc.month_start(F.col("date")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_hours"),
         F.sum("t").cast("bigint").alias("hours_thunder"),

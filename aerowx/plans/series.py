@@ -83,31 +83,39 @@ def _hourly_with_start(h: DataFrame) -> DataFrame:
     )
 
 
-def hour_grid(h: DataFrame) -> DataFrame:
-    """Every whole UTC hour per icao from its first to its last hourly row."""
-    span = h.groupBy("icao").agg(F.min("hour_start").alias("_lo"), F.max("hour_start").alias("_hi"))
-    return span.select(
-        "icao", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
+def complete_hours(h: DataFrame) -> DataFrame:
+    """Every whole UTC hour per icao from its first to its last row of ``h``, with ``has_data``.
+
+    Each row also stands for the empty hours up to the next one, where its other columns are
+    null; so the hours need no join with a grid.
+    """
+    following = F.lead("hour_start").over(Window.partitionBy("icao").orderBy("hour_start"))
+    last_empty = F.coalesce(F.timestamp_add("HOUR", F.lit(-1), F.col("_next")), F.col("hour_start"))
+    hours = h.withColumn("_next", following).withColumn(
+        "_hour", F.explode(F.sequence("hour_start", last_empty, F.expr("INTERVAL 1 HOUR")))
+    )
+    has_data = F.col("_hour") == F.col("hour_start")
+    values = [c for c in h.columns if c not in ("icao", "hour_start")]
+    return hours.select(
+        "icao",
+        F.col("_hour").alias("hour_start"),
+        has_data.alias("has_data"),
+        *[F.when(has_data, F.col(c)).alias(c) for c in values],
     )
 
 
 def hourly_grid_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full UTC hour grid per airport, marking hours without an hourly row."""
-    h = _hourly_with_start(core.hourly_weather(spark, data_dir)).select("icao", "hour_start", "temperature_c")
-    grid = hour_grid(h)
-    return grid.join(h.withColumn("has_data", F.lit(True)), ["icao", "hour_start"], "left").select(
-        "icao", "hour_start", F.coalesce("has_data", F.lit(False)).alias("has_data"), "temperature_c"
-    )
+    hourly = _hourly_with_start(core.hourly_weather(spark, data_dir))
+    return complete_hours(hourly.select("icao", "hour_start", "temperature_c"))
 
 
 def gap_filled_hourly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly temperature per airport with gaps of up to 3 hours on either side interpolated."""
-    lenient = _hourly_with_start(core.hourly_weather_lenient(spark, data_dir)).select(
-        "icao", "hour_start", "temperature_c"
+    hourly = _hourly_with_start(core.hourly_weather_lenient(spark, data_dir))
+    g = complete_hours(hourly.select("icao", "hour_start", "temperature_c")).withColumn(
+        "_h", epoch_hours(F.col("hour_start"))
     )
-    strict = _hourly_with_start(core.hourly_weather(spark, data_dir)).select("icao", "hour_start")
-    grid = hour_grid(strict)
-    g = grid.join(lenient, ["icao", "hour_start"], "left").withColumn("_h", epoch_hours(F.col("hour_start")))
     known = F.when(F.col("temperature_c").isNotNull(), F.struct(F.col("_h").alias("h"), F.col("temperature_c").alias("t")))
     g = g.withColumn("_k", known)
     before = Window.partitionBy("icao").orderBy("_h").rangeBetween(-3, -1)
@@ -149,8 +157,12 @@ def rolling_24h_mean_temperature(spark: SparkSession, data_dir: str) -> DataFram
 
 def temperature_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports whose temperature jumps more than 8 °C from the previous report within 2 hours."""
-    c = _obs_time(core.clean_observations(spark, data_dir)).filter(F.col("temperature").isNotNull())
-    per_time = c.groupBy("icao", "obs_time").agg(F.avg("temperature").alias("temperature"))
+    c = _obs_time(core.clean_observations(spark, data_dir))
+    # Times without a temperature are dropped by their mean: a filter on the reports would reach
+    # only one of the two readers of the clean rows, and the archive would be decoded for each.
+    per_time = c.groupBy("icao", "obs_time").agg(F.avg("temperature").alias("temperature")).filter(
+        F.col("temperature").isNotNull()
+    )
     return previous_within(per_time, "temperature", 120).filter(
         F.abs(F.col("temperature") - F.col("previous")) > 8
     ).select("icao", "obs_time", "temperature", "previous", (F.col("temperature") - F.col("previous")).alias("delta"))
@@ -159,23 +171,18 @@ def temperature_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_within(df: DataFrame, value: str, minutes: int) -> DataFrame:
     """Adds ``previous``: the value at the previous time of the same icao, if within ``minutes``.
 
-    Windows run per (icao, day); each day also sees the previous day's last ``minutes``
-    (a halo), which is all the lookback the rule needs, so no task holds a whole airport.
+    Windows run per (icao, day). A row of a day's last ``minutes`` (at most a day) is also sent to
+    the next day, which is all the lookback the rule needs, so no task holds a whole airport.
     """
     day = F.to_date("obs_time")
-    own = df.withColumns({"_day": day, "_own": F.lit(True)})
-    halo = df.filter(
-        F.col("obs_time") >= F.timestamp_add("MINUTE", F.lit(-minutes), F.date_add(day, 1).cast("timestamp_ntz"))
-    ).withColumns({"_day": F.date_add(day, 1), "_own": F.lit(False)})
-    both = own.unionByName(halo)
+    late = F.col("obs_time") >= F.timestamp_add("MINUTE", F.lit(-minutes), F.date_add(day, 1).cast("timestamp_ntz"))
+    days = df.withColumn("_day", F.explode(F.when(late, F.array(day, F.date_add(day, 1))).otherwise(F.array(day))))
     w = Window.partitionBy("icao", "_day").orderBy("obs_time")
-    prev_t = F.lag("obs_time").over(w)
-    prev_v = F.lag(value).over(w)
-    out = both.withColumns({"_pt": prev_t, "previous": prev_v}).filter(F.col("_own"))
+    out = days.withColumns({"_pt": F.lag("obs_time").over(w), "previous": F.lag(value).over(w)})
     within = F.col("_pt").isNotNull() & (
         tc.minutes_between_exact(F.col("_pt"), F.col("obs_time")) <= minutes
     )
-    return out.filter(within).drop("_day", "_own", "_pt")
+    return out.filter((F.col("_day") == day) & within).drop("_day", "_pt")
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,17 +207,14 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pressure_tendency_3h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-hour change of mean sea-level pressure per airport-hour."""
-    h = _hourly_with_start(core.hourly_weather_lenient(spark, data_dir)).filter(
-        F.col("air_pressure_").isNotNull()
-    ).select("icao", "hour_start", "air_pressure_")
-    then = h.select(
-        "icao",
-        F.timestamp_add("HOUR", F.lit(3), F.col("hour_start")).alias("hour_start"),
-        F.col("air_pressure_").alias("_then"),
+    h = _hourly_with_start(core.hourly_weather_lenient(spark, data_dir))
+    three_before = Window.partitionBy("icao").orderBy(epoch_hours(F.col("hour_start"))).rangeBetween(-3, -3)
+    tendency = F.col("air_pressure_") - F.first("air_pressure_").over(three_before)
+    return (
+        h.select("icao", "hour_start", tendency.alias("tendency_hpa"))
+        .filter(F.col("tendency_hpa").isNotNull())
+        .withColumn("falling_fast", F.col("tendency_hpa") <= -3)
     )
-    df = h.join(then, ["icao", "hour_start"], "inner")
-    tendency = F.col("air_pressure_") - F.col("_then")
-    return df.select("icao", "hour_start", tendency.alias("tendency_hpa"), (tendency <= -3).alias("falling_fast"))
 
 
 def asof_weather_half_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

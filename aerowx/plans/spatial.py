@@ -6,8 +6,6 @@ on grid cells followed by the exact great-circle test.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from aerowx.operators import stations as st
 from aerowx.operators import summaries as sm
 from aerowx.operators.events import weather_events
 from aerowx.plans import core, derived, series
-from aerowx.session import ensure_checkpoint_dir, work_dir
+from aerowx.session import ensure_checkpoint_dir, stored
 from aerowx.sources.tables import Tables
 
 
@@ -84,49 +82,88 @@ def airport_positions(stations: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour_pairs(spark: SparkSession, data_dir: str, radius_km: float) -> DataFrame:
+def _near_airports(spark: SparkSession, data_dir: str, radius_km: float) -> DataFrame:
+    """Airports (``nbr``) within ``radius_km`` of each airport (``icao``), itself included.
+
+    Airports with no other one near are left out.
+    """
     pos = airport_positions(core.destination_stations(spark, data_dir))
-    pairs = sp.pairs_within(pos, pos, radius_km).filter(F.col("l_icao") != F.col("r_icao"))
-    return pairs.select(F.col("l_icao").alias("icao"), F.col("r_icao").alias("nbr"), "distance_km")
+    pairs = sp.pairs_within(pos, pos, radius_km).select(
+        F.col("l_icao").alias("icao"), F.col("r_icao").alias("nbr"), "distance_km"
+    )
+    n_near = F.count(F.lit(1)).over(Window.partitionBy("icao"))
+    return pairs.withColumn("_n", n_near).filter(F.col("_n") > 1).drop("_n")
 
 
 def neighbor_temperature_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport-hours whose temperature departs strongly from the median of nearby airports."""
-    h = core.hourly_weather_lenient(spark, data_dir).filter(F.col("temperature_c").isNotNull()).select(
-        "date", "icao", "time_utc", "temperature_c"
-    )
-    nbrs = _neighbour_pairs(spark, data_dir, 150.0)
-    theirs = h.select("date", "time_utc", F.col("icao").alias("nbr"), F.col("temperature_c").alias("_t"))
-    joined = h.join(nbrs, "icao", "inner").join(theirs, ["date", "time_utc", "nbr"], "inner")
-    agg = joined.groupBy("date", "icao", "time_utc").agg(
-        F.first("temperature_c").alias("temperature_c"),
-        F.count(F.lit(1)).alias("n_neighbors"),
-        F.median("_t").alias("neighbor_median"),
-    )
-    return agg.filter(F.col("n_neighbors") >= 3).select(
+    return compared_with_near(core.hourly_weather_lenient(spark, data_dir), _near_airports(spark, data_dir, 150.0))
+
+
+def compared_with_near(hourly: DataFrame, near: DataFrame) -> DataFrame:
+    """Each hourly temperature against the median of at least three near airports in that hour.
+
+    `near` is a table as from :func:`_near_airports`. Each temperature is sent to all airports near
+    its own, itself included, and they are compared where they meet; so the hourly table is made
+    once and grouped once.
+    """
+    sent = hourly.select("date", F.col("icao").alias("nbr"), "time_utc", "temperature_c")
+    own = F.col("nbr") == F.col("icao")
+    theirs = F.when(~own, F.col("temperature_c"))
+    agg = (
+        sent.join(near, "nbr")
+        .groupBy("date", "icao", "time_utc")
+        .agg(
+            F.max(F.when(own, F.col("temperature_c"))).alias("temperature_c"),
+            F.count(theirs).alias("n_neighbors"),
+            F.median(theirs).alias("neighbor_median"),
+        )
+    )
+    departure = F.col("temperature_c") - F.col("neighbor_median")
+    return agg.filter(F.col("temperature_c").isNotNull() & (F.col("n_neighbors") >= 3)).select(
         "date",
         "icao",
         "time_utc",
         "n_neighbors",
         "neighbor_median",
-        (F.col("temperature_c") - F.col("neighbor_median")).alias("departure"),
-        (F.abs(F.col("temperature_c") - F.col("neighbor_median")) > 10).alias("suspect"),
+        departure.alias("departure"),
+        (F.abs(departure) > 10).alias("suspect"),
     )
 
 
 def spatial_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing airport-hour temperatures filled from nearby airports by inverse-distance weights."""
-    grid = series.hourly_grid_complete(spark, data_dir).filter(F.col("temperature_c").isNull())
-    lenient = series._hourly_with_start(core.hourly_weather_lenient(spark, data_dir)).filter(
-        F.col("temperature_c").isNotNull()
-    ).select(F.col("icao").alias("nbr"), "hour_start", F.col("temperature_c").alias("_t"))
-    nbrs = _neighbour_pairs(spark, data_dir, 150.0)
-    joined = grid.select("icao", "hour_start").join(nbrs, "icao", "inner").join(lenient, ["nbr", "hour_start"], "inner")
-    w = 1.0 / F.pow(F.greatest(F.col("distance_km"), F.lit(0.1)), 2)
-    agg = joined.groupBy("icao", "hour_start").agg(
-        (F.sum(F.col("_t") * w) / F.sum(w)).alias("filled_c"), F.count(F.lit(1)).alias("n_sources")
+    clean = core.clean_observations(spark, data_dir)
+    hourly = sm.hourly_means(clean, skip_nulls=True, complete=["temperature_c"])
+    return filled_from_near(hourly, _near_airports(spark, data_dir, 150.0))
+
+
+def filled_from_near(hourly: DataFrame, near: DataFrame) -> DataFrame:
+    """Missing temperatures from at least two near airports, as in :func:`compared_with_near`.
+
+    A temperature is missing where a report of the hour lacks it (`temperature_c_complete` is
+    false), or where the hour has no report but lies between the airport's first and last.
+    """
+    sent = series._hourly_with_start(hourly).select(
+        F.col("icao").alias("nbr"), "hour_start", "temperature_c", "temperature_c_complete"
+    )
+    own = F.col("nbr") == F.col("icao")
+    theirs = F.when(~own, F.col("temperature_c"))
+    weight = F.when(theirs.isNotNull(), 1.0 / F.pow(F.greatest(F.col("distance_km"), F.lit(0.1)), 2))
+    met = (
+        sent.join(near, "nbr")
+        .groupBy("icao", "hour_start")
+        .agg(
+            F.max(F.when(own, F.col("temperature_c_complete"))).alias("known"),
+            (F.sum(theirs * weight) / F.sum(weight)).alias("filled_c"),
+            F.count(theirs).alias("n_sources"),
+        )
     )
-    return agg.filter(F.col("n_sources") >= 2)
+    airport = Window.partitionBy("icao")
+    reported = F.when(F.col("known").isNotNull(), F.col("hour_start"))
+    spans = met.withColumns({"first": F.min(reported).over(airport), "last": F.max(reported).over(airport)})
+    missing = F.col("hour_start").between(F.col("first"), F.col("last")) & ~F.coalesce("known", F.lit(False))
+    return spans.filter(missing & (F.col("n_sources") >= 2)).select("icao", "hour_start", "filled_c", "n_sources")
 
 
 def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,10 +271,9 @@ def nearest_hourly(lines: DataFrame, near: DataFrame) -> DataFrame:
 def airport_weather_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly weather of every airport of interest from its nearest reporting station within 50 km."""
     t = Tables(spark, data_dir)
-    # Written first, so that Spark knows its true size when it plans the join with the archive.
-    path = work_dir(spark, "stations_near_codes", uuid.uuid4().hex)
-    stations_near_codes(t.airport_list, t.airport_codes, t.station_catalog).write.parquet(path)
-    return nearest_hourly(t.archive_lines, spark.read.parquet(path))
+    # Stored first, so that Spark knows its true size when it plans the join with the archive.
+    near = stored(stations_near_codes(t.airport_list, t.airport_codes, t.station_catalog), "stations_near_codes")
+    return nearest_hourly(t.archive_lines, near)
 
 
 def low_weather_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,5 +283,5 @@ def low_weather_events(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = series._hourly_with_start(categories).select(
         "icao", "hour_start", (F.col("category") == "LIFR").alias("severe")
     )
-    near = _neighbour_pairs(spark, data_dir, 300.0).filter(F.col("icao") < F.col("nbr"))
+    near = _near_airports(spark, data_dir, 300.0).filter(F.col("icao") < F.col("nbr"))
     return weather_events(hours, near, lambda table: table.checkpoint())

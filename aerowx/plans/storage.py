@@ -146,7 +146,8 @@ def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_versions(lines: DataFrame) -> DataFrame:
     """Per report key, the winning line and the hashes of its distinct report texts."""
-    checked = decode.checked_lines(lines).select(
+    fields = ("date", "time", "report_type", "loaded_at", "record")
+    checked = decode.checked_lines(lines, *fields).select(
         F.col("file_usaf").alias("usaf"),
         F.col("file_wban").alias("wban"),
         "date",

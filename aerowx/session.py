@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and coalesces
 # shuffle partitions at run time, and every timestamp is read as UTC.
@@ -43,6 +44,17 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written once to a new folder of the shared work folder, and read from there.
+
+    For a table that several steps read: it is computed once, each step reads only its columns,
+    Spark knows its true size, and a lost executor costs no recomputation.
+    """
+    path = work_dir(table.sparkSession, name, uuid.uuid4().hex)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Points ``DataFrame.checkpoint()`` at the shared checkpoint folder if it is not yet set."""
     sc = spark.sparkContext
