@@ -213,17 +213,17 @@ def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
           ("wind_speed", "ceiling_height", "visibility_distance", "temperature",
            "temperature_dewpoint", "air_pressure", "AA1_depth", "GA1_coverage_code")],
     )
-    report = F.struct("date", "time", F.sha2(F.substr("record", F.lit(5)), 256).alias("text"), measures.alias("measures"))
+    # All fields follow from the line, then from the text; as keys they let Spark group by hashing.
+    report = {"date": F.col("date"), "time": F.col("time"), "measures": measures,
+              "text": F.sha2(F.substr("record", F.lit(5)), 256)}
+    passed = F.col("reason").isNull()
     lines = (
         decode.parse_lines(Tables(spark, data_dir).archive_lines)
-        .groupBy("source_file", "line_no", *station)
-        .agg(F.count(F.lit(1)).alias("copies"), F.max(F.when(F.col("reason").isNull(), report)).alias("r"))
-    )
-    texts = lines.groupBy(*station, "r.date", "r.time", "r.text").agg(
-        F.sum(F.col("copies") - 1).alias("retried"),
-        F.count("r").alias("n_lines"),
-        F.max("r.measures").alias("measures"),
+        .select("source_file", "line_no", *station, *[F.when(passed, v).alias(k) for k, v in report.items()])
+        .groupBy("source_file", "line_no", *station, *report)
+        .agg((F.count(F.lit(1)) - 1).alias("repeats"))
     )
+    texts = lines.groupBy(*station, *report).agg(F.sum("repeats").alias("retried"), F.count("text").alias("n_lines"))
     times = texts.groupBy(*station, "date", "time").agg(
         F.sum("retried").alias("retried"),
         F.sum(F.when(F.col("text").isNotNull(), F.col("n_lines") - 1)).alias("same"),
