@@ -38,3 +38,24 @@ def test_upkeep_equals_the_table_computed_anew(spark, data_root, tmp_path):
     want = pd.DataFrame([(*key, *values, *versions[key]) for key, values in before.items()], columns=[*schemas.HOURLY_COLUMNS, "last_changed", "n_versions"])
     assert len(want) > 100
     assert_same_rows(keeper.table().toPandas(), want)
+
+
+def test_a_batch_reads_only_the_months_that_it_touches(spark, tmp_path):
+    stations = spark.createDataFrame([("700001", "20001", "KAAA")], "usaf string, wban string, icao string")
+
+    def lines(day: str):
+        # Reports made up for the test: one an hour, with all measures present.
+        records = [f"000070000120001{day}{h:02d}004+40000-100000FM-15+0100KAAA V0201801N0050122000199016000199+01001+00501101001" for h in range(5)]
+        rows = [("archive/000/2023/700001-20001-2023.gz", int(day) * 10 + h, record, dt.datetime(2023, 1, 1)) for h, record in enumerate(records)]
+        return spark.createDataFrame(rows, "source_file string, line_no long, record string, loaded_at timestamp_ntz")
+
+    keeper = upkeep.HourlyUpkeep(spark, str(tmp_path), stations)
+    keeper.land(lines("20230110"), dt.date(2023, 1, 1))
+    assert keeper.table().count() == 5
+    # January's reports are made unreadable; a batch of March must not need them.
+    for file in (tmp_path / "reports").rglob("part-*"):
+        file.write_bytes(b"not a table")
+    for file in (tmp_path / "reports").rglob(".part-*"):
+        file.unlink()
+    keeper.land(lines("20230310"), dt.date(2023, 3, 1))
+    assert keeper.table().count() == 10
