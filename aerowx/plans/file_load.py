@@ -1,7 +1,8 @@
 """Loading gzipped archive files into a stored table of lines, file by file.
 
 Only files of the selected stations and years are opened, found by their names. A file counts in
-full or not at all: it is unpacked to its end before any of its lines is stored. Every load adds a
+full or not at all: it is unpacked to its end before any of its lines is stored, and then once more
+for the lines, so that no task holds a whole unpacked file. Every load adds a
 folder of its own, and the latest load of a path is the one that counts, so a load that stopped
 half-way is repeated and a replaced file takes the place of the old one.
 """
@@ -9,9 +10,11 @@ half-way is repeated and a replaced file takes the place of the old one.
 from __future__ import annotations
 
 import gzip
+import io
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,28 +26,39 @@ from aerowx.operators import stations as st
 from aerowx.session import path_exists
 
 LOADED = "path string, version string, state string, line_no long, record string"
-BLOCK = 50_000
+BLOCK = 10_000
 """Lines that a task hands over at a time."""
+CHUNK = 1 << 20
+"""Bytes that a task unpacks at a time."""
+
+
+def file_state(content: bytes) -> str:
+    """``ok``, ``no_data`` or ``unreadable``, after unpacking a file to its end."""
+    state = "no_data"
+    try:
+        with gzip.GzipFile(fileobj=io.BytesIO(content)) as file:
+            while file.read(CHUNK):
+                state = "ok"
+    except (EOFError, OSError, zlib.error):
+        return "unreadable"
+    return state
 
 
 def unpacked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Numbered lines of each file, or one row without a line if it is unreadable or has none."""
     for frame in frames:
         for path, version, content in frame[["path", "version", "content"]].itertuples(index=False):
-            try:
-                lines = gzip.decompress(content).decode("utf-8", "replace").split("\n")
-                state = "ok"
-            except (EOFError, OSError, zlib.error):
-                lines, state = [], "unreadable"
-            if lines and not lines[-1]:
-                lines.pop()
-            if not lines:
-                state = "no_data" if state == "ok" else state
+            state = file_state(content)
+            if state != "ok":
                 yield pd.DataFrame({"path": [path], "version": [version], "state": [state], "line_no": [None], "record": [None]})
-            for start in range(0, len(lines), BLOCK):
-                block = lines[start : start + BLOCK]
-                numbers = range(start + 1, start + 1 + len(block))
-                yield pd.DataFrame({"path": path, "version": version, "state": state, "line_no": numbers, "record": block})
+                continue
+            with gzip.GzipFile(fileobj=io.BytesIO(content)) as file:
+                lines = io.TextIOWrapper(file, "utf-8", "replace", newline="\n")
+                start = 1
+                while block := [line.removesuffix("\n") for line in islice(lines, BLOCK)]:
+                    numbers = range(start, start + len(block))
+                    yield pd.DataFrame({"path": path, "version": version, "state": state, "line_no": numbers, "record": block})
+                    start += len(block)
 
 
 def archive_listing(spark: SparkSession, folder: str, stations: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -105,8 +119,8 @@ def load_archive_files(
         content = spark.read.format("binaryFile").load(paths).select(F.col("path").alias("file"), "content")
         opened = content.join(F.broadcast(todo), "file").select("path", "version", "content")
         opened.mapInPandas(unpacked, LOADED).write.parquet(f"{store}/loads/load={number}")
-    counts = load_records(spark, store).groupBy("path").agg(
-        F.first("state").alias("state"),
+    # A load gives a path one state. As a key it needs no sorting of the lines, unlike a first value.
+    counts = load_records(spark, store).groupBy("path", "state").agg(
         F.count("line_no").alias("n_lines"),
         F.coalesce(F.sum(F.length("record")), F.lit(0)).cast("long").alias("n_chars"),
     )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import tracemalloc
 
+import pandas as pd
 import pytest
 
 from aerowx.plans import file_load
@@ -47,3 +49,14 @@ def test_files_count_in_full_or_not_at_all(spark, archive):
     assert load() == want | {"700001-20001-2024.gz": ("ok", 2, 10), "700001-20001-2023.gz": ("ok", 1, 8)}
     assert len(list((folder / "store" / "loads").glob("load=*"))) == loads + 1
     assert file_load.stored_lines(spark, f"{folder}/store").count() == 3
+
+
+def test_a_large_file_is_unpacked_in_parts():
+    text = "".join(f"{i:0100d}\n" for i in range(200_000))
+    frame = pd.DataFrame({"path": ["a.gz"], "version": ["1"], "content": [gzip.compress(text.encode(), 1)]})
+    tracemalloc.start()
+    lines = sum(len(part) for part in file_load.unpacked(iter([frame])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lines == 200_000
+    assert peak < len(text) / 2
