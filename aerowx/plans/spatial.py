@@ -250,21 +250,29 @@ def nearest_hourly(lines: DataFrame, near: DataFrame) -> DataFrame:
     """Hourly means of each code from the nearest of its stations that reported in that hour.
 
     `near` is a table as from :func:`stations_near_codes`. Each station's hours are averaged
-    once, however many airports it lies near, and only these means are matched with airports.
+    once, however many airports it lies near. Which station serves an airport is settled day by
+    day, with the hours of a day as bits of a number; the means are joined to that choice and
+    need no sorting or grouping for each airport.
     """
     # A station stands for itself here, so its id takes the place of the airport's.
     by_itself = near.select("usaf", "wban", F.concat_ws("-", "usaf", "wban").alias("icao")).distinct()
-    hourly = sm.hourly_means(cl.clean_observations(lines, by_itself, shared_icao="merge"), skip_nulls=True)
+    clean = cl.clean_observations(lines, by_itself, shared_icao="merge")
+    hourly = stored(sm.hourly_means(clean, skip_nulls=True), "station_hours")
     means = [c for c in hourly.columns if c not in ("date", "icao", "time_utc")]
-    choice = ["distance_km", "usaf", "wban", "own_station", *means]
+    hour = F.call_function("shiftleft", F.lit(1), F.substring("time_utc", 1, 2).cast("int"))
+    days = hourly.groupBy("icao", "date").agg(F.bit_or(hour).alias("_hours"))
+    nearer = Window.partitionBy("code", "date").orderBy("distance_km", "usaf", "wban").rowsBetween(Window.unboundedPreceding, -1)
+    served = F.coalesce(F.bit_or("_hours").over(nearer), F.lit(0))
+    chosen = (
+        days.join(near.withColumn("icao", F.concat_ws("-", "usaf", "wban")), "icao")
+        .withColumn("_served", served)
+        .withColumn("_hours", F.col("_hours").bitwiseAND(F.bitwise_not("_served")))
+        .filter(F.col("_hours") != 0)
+    )
     return (
-        hourly.join(near.withColumn("icao", F.concat_ws("-", "usaf", "wban")), "icao")
-        .groupBy("code", "date", "time_utc")
-        .agg(F.min(F.struct(*choice)).alias("_nearest"))
-        .select(
-            "code", "date", "time_utc", "_nearest.usaf", "_nearest.wban", "_nearest.distance_km",
-            "_nearest.own_station", *[f"_nearest.{c}" for c in means],
-        )
+        hourly.join(chosen, ["icao", "date"])
+        .filter(F.col("_hours").bitwiseAND(hour) != 0)
+        .select("code", "date", "time_utc", "usaf", "wban", "distance_km", "own_station", *means)
     )
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from aerowx.plans.series import complete_hours, previous_within
-from aerowx.plans.spatial import compared_with_near, filled_from_near
+from aerowx.plans.spatial import compared_with_near, filled_from_near, nearest_hourly
 
 DAY = dt.date(2023, 5, 1)
 AIRPORTS = {"KAAA": 0.0, "KBBB": 10.0, "KCCC": 20.0, "KDDD": 40.0}
@@ -74,3 +74,29 @@ def test_complete_hours_and_previous_value_across_midnight(spark):
     )
     found = sorted((r.obs_time, r.previous) for r in previous_within(reports, "value", 120).collect())
     assert found == [(at(1, 22, 30), 0.0), (at(2, 0, 15), 1.0)]
+
+
+def test_nearest_station_of_each_hour(spark):
+    near = spark.createDataFrame(
+        [("AAA", "700001", "20001", 5.0, True), ("AAA", "700002", "20002", 9.0, False), ("BBB", "700002", "20002", 1.0, True)],
+        "code string, usaf string, wban string, distance_km double, own_station boolean",
+    )
+    # Reports made up for the test: station, hour and temperature in tenths.
+    reports = [("700001", "20001", 1, 10), ("700002", "20002", 1, 20), ("700002", "20002", 2, 30), ("700002", "20002", 23, 40)]
+    lines = spark.createDataFrame(
+        [
+            (f"archive/000/2023/{usaf}-{wban}-2023.gz", hour,
+             f"0000{usaf}{wban}20230501{hour:02d}004+40000-100000FM-15+0100KAAA V0201801N0050122000199016000199+{temp:04d}1+00501101001",
+             dt.datetime(2023, 5, 2))
+            for usaf, wban, hour, temp in reports
+        ],
+        "source_file string, line_no long, record string, loaded_at timestamp_ntz",
+    )
+    table = nearest_hourly(lines, near)
+    found = sorted((r.code, r.time_utc, r.usaf, r.temperature_c, r.own_station) for r in table.collect())
+    assert found == [
+        ("AAA", "01:00", "700001", 1.0, True), ("AAA", "02:00", "700002", 3.0, False), ("AAA", "23:00", "700002", 4.0, False),
+        ("BBB", "01:00", "700002", 2.0, True), ("BBB", "02:00", "700002", 3.0, True), ("BBB", "23:00", "700002", 4.0, True),
+    ]
+    # The means repeated for every airport are not sorted or held for each of them.
+    assert "SortAggregate" not in table._jdf.queryExecution().executedPlan().toString()
