@@ -100,6 +100,21 @@ def neighbor_temperature_consistency(spark: SparkSession, data_dir: str) -> Data
     return compared_with_near(core.hourly_weather_lenient(spark, data_dir), _near_airports(spark, data_dir, 150.0))
 
 
+def _sent_to_near(hours: DataFrame, near: DataFrame, *hour: str) -> DataFrame:
+    """Hourly rows (of airport ``nbr``) repeated for every near airport ``icao`` that has hours too.
+
+    `near` is a table as from :func:`_near_airports`. The rows are dealt out by the columns `hour`
+    before they are repeated, so that airports of one hour meet without another shuffle.
+    """
+    hours = stored(hours, "hours_sent_to_near")
+    reporting = stored(hours.select("nbr").distinct(), "airports_with_hours")
+    # Pairs of airports: their number depends on the map, not on the archive's length.
+    pairs = near.join(reporting, "nbr", "left_semi").join(reporting.withColumnRenamed("nbr", "icao"), "icao", "left_semi")
+    # A fixed number of parts, as Spark would join small ones without knowing how their rows multiply.
+    parts = int(hours.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return hours.repartition(parts, *hour).join(F.broadcast(pairs), "nbr")
+
+
 def compared_with_near(hourly: DataFrame, near: DataFrame) -> DataFrame:
     """Each hourly temperature against the median of at least three near airports in that hour.
 
@@ -107,11 +122,12 @@ def compared_with_near(hourly: DataFrame, near: DataFrame) -> DataFrame:
     its own, itself included, and they are compared where they meet; so the hourly table is made
     once and grouped once.
     """
-    sent = hourly.select("date", F.col("icao").alias("nbr"), "time_utc", "temperature_c")
+    known = hourly.filter(F.col("temperature_c").isNotNull())
+    sent = known.select("date", F.col("icao").alias("nbr"), "time_utc", "temperature_c")
     own = F.col("nbr") == F.col("icao")
     theirs = F.when(~own, F.col("temperature_c"))
     agg = (
-        sent.join(near, "nbr")
+        _sent_to_near(sent, near, "date", "time_utc")
         .groupBy("date", "icao", "time_utc")
         .agg(
             F.max(F.when(own, F.col("temperature_c"))).alias("temperature_c"),
@@ -151,7 +167,7 @@ def filled_from_near(hourly: DataFrame, near: DataFrame) -> DataFrame:
     theirs = F.when(~own, F.col("temperature_c"))
     weight = F.when(theirs.isNotNull(), 1.0 / F.pow(F.greatest(F.col("distance_km"), F.lit(0.1)), 2))
     met = (
-        sent.join(near, "nbr")
+        _sent_to_near(sent, near, "hour_start")
         .groupBy("icao", "hour_start")
         .agg(
             F.max(F.when(own, F.col("temperature_c_complete"))).alias("known"),

@@ -76,6 +76,14 @@ def test_complete_hours_and_previous_value_across_midnight(spark):
     assert found == [(at(1, 22, 30), 0.0), (at(2, 0, 15), 1.0)]
 
 
+def test_hours_are_compared_where_they_were_dealt(spark):
+    table = hours(spark, [("KAAA", 0, 1.0, True), ("KBBB", 0, 2.0, True)])
+    plan = compared_with_near(table, near_table(spark))._jdf.queryExecution().executedPlan().toString()
+    # What stands before the join runs after it: the repeated hours must not be shuffled again.
+    after_join = plan.split("BroadcastHashJoin")[0]
+    assert after_join != plan and "Exchange" not in after_join
+
+
 def test_nearest_station_of_each_hour(spark):
     near = spark.createDataFrame(
         [("AAA", "700001", "20001", 5.0, True), ("AAA", "700002", "20002", 9.0, False), ("BBB", "700002", "20002", 1.0, True)],
